@@ -58,7 +58,12 @@ def _contribution(entry: Column, prev: Column, before_prev: Column) -> Column:
         F.lit(NEUTRAL)
     )
     raw = entry.getField("weight").cast("long") * m * n
-    clamped = F.greatest(F.least(raw, F.lit(CLAMP)), F.lit(-CLAMP))
+    # An explicit CASE keeps a NULL weight NULL; greatest/least would skip it.
+    clamped = (
+        F.when(raw > CLAMP, F.lit(CLAMP).cast("long"))
+        .when(raw < -CLAMP, F.lit(-CLAMP).cast("long"))
+        .otherwise(raw)
+    )
     return F.when(entry.getField("kind") == F.lit("polar"), clamped)
 
 
