@@ -28,6 +28,7 @@ from postlens.schemas import (
 )
 from postlens.sources import catalog, feeds, lake
 from postlens.sources.tables import read_table, scan_batch, table_path
+from postlens.streaming import incremental
 
 RUN_DATE = dt.date(2023, 2, 26)
 EVENT_DAY = dt.date(2023, 2, 25)
@@ -512,3 +513,68 @@ def validate_landed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     quality.quarantine(checked, f"{root}/quarantine")
     return checked
 
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _landed_folder(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Land the landed posts as dated folders, the layout streams read."""
+    lake_root = f"{root}/lake"
+    lake.write_dated_batches(_t(spark, data_dir, "lake_batches"), lake_root)
+    return lake_root
+
+
+def stream_clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, filter and score landed batches as a stream into post files."""
+    root = runtime.workspace(spark, "stream_clean")
+    return incremental.stream_clean_batches(
+        spark,
+        _landed_folder(spark, data_dir, root),
+        _t(spark, data_dir, "polarity_lexicon"),
+        f"{root}/posts",
+        f"{root}/checkpoint",
+    )
+
+
+def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running non-stop word counts of cleaned landed text, read as a stream."""
+    root = runtime.workspace(spark, "stream_words")
+    return incremental.stream_word_counts(
+        spark,
+        _landed_folder(spark, data_dir, root),
+        _t(spark, data_dir, "stop_words"),
+        f"{root}/counts",
+        f"{root}/checkpoint",
+    )
+
+
+def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly post counts per sentiment code over landed posts, read as a stream."""
+    root = runtime.workspace(spark, "stream_windows")
+    return incremental.stream_sentiment_windows(
+        spark,
+        _landed_folder(spark, data_dir, root),
+        _t(spark, data_dir, "polarity_lexicon"),
+        f"{root}/windows",
+        f"{root}/checkpoint",
+    )
+
+
+def stream_author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author influence labels kept current as landed batches stream in."""
+    root = runtime.workspace(spark, "stream_authors")
+    return incremental.stream_author_influence(
+        spark, _landed_folder(spark, data_dir, root), f"{root}/authors", f"{root}/checkpoint"
+    )
+
+
+def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily-feed post id once, read as a stream of collection batches."""
+    root = runtime.workspace(spark, "stream_dedupe")
+    feed_root = f"{root}/feed"
+    feed = _t(spark, data_dir, "api_feed")
+    feed.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(feed_root)
+    return incremental.stream_dedupe_posts(
+        spark, feed_root, f"{root}/posts", f"{root}/checkpoint"
+    )
