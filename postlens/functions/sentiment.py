@@ -92,28 +92,49 @@ def _literal_map(rows: list) -> Column:
     return F.map_from_arrays(F.array(*words), F.array(*entries))
 
 
-def _parts_with_map(df: DataFrame, text: Column, rows: list) -> DataFrame:
+ENTRY_TYPE = "struct<kind:string,weight:int>"
+
+
+def score_parts(text: Column | str, rows: list) -> Column:
+    """``struct<sum: bigint, hits: int>`` of a text against an in-plan lexicon.
+
+    One left fold over the tokens carries the two previous lexicon entries, so
+    each token is looked up once and scoring is linear in the text length even
+    when the optimizer inlines the expression into a filter.
+    """
     lex = _literal_map(rows)
-    entries = "__lexicon_entries"
-    contrib = "__lexicon_contrib"
-    with_entries = df.withColumn(
-        entries, F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
+    entries = F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
+    start = F.struct(
+        F.lit(0).cast("long").alias("sum"),
+        F.lit(0).alias("hits"),
+        F.lit(None).cast(ENTRY_TYPE).alias("p1"),
+        F.lit(None).cast(ENTRY_TYPE).alias("p2"),
     )
-    e = F.col(entries)
-    with_contrib = with_entries.withColumn(
-        contrib,
-        F.filter(
-            F.transform(
-                e,
-                lambda x, i: _contribution(x, F.get(e, i - 1), F.get(e, i - 2)),
-            ),
-            lambda c: c.isNotNull(),
-        ),
+
+    def step(acc: Column, x: Column) -> Column:
+        c = _contribution(x, acc.getField("p1"), acc.getField("p2"))
+        return F.struct(
+            (acc.getField("sum") + F.coalesce(c, F.lit(0).cast("long"))).alias("sum"),
+            (acc.getField("hits") + F.when(c.isNotNull(), 1).otherwise(0)).alias("hits"),
+            x.alias("p1"),
+            acc.getField("p1").alias("p2"),
+        )
+
+    folded = F.aggregate(entries, start, step)
+    return F.struct(
+        F.coalesce(folded.getField("sum"), F.lit(0).cast("long")).alias("sum"),
+        F.coalesce(folded.getField("hits"), F.lit(0)).alias("hits"),
+    )
+
+
+def _parts_with_map(df: DataFrame, text: Column, rows: list) -> DataFrame:
+    parts = "__polarity_parts"
+    return (
+        df.withColumn(parts, score_parts(text, rows))
+        .withColumn(_SUM, F.col(parts).getField("sum"))
+        .withColumn(_HITS, F.col(parts).getField("hits"))
+        .drop(parts)
     )
-    c = F.col(contrib)
-    return with_contrib.withColumn(
-        _SUM, F.aggregate(c, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    ).withColumn(_HITS, F.size(c)).drop(entries, contrib)
 
 
 def _parts_with_join(df: DataFrame, text: Column, lexicon: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postlens import runtime
 from postlens.functions import labels, sentiment, text
-from postlens.operators import authors, mart, quality, reports, selection, words
+from postlens.operators import approx, authors, graph, learn, mart, quality, reports, selection, words
 from postlens.plans import backfill, cleaning, daily, landing, state
 from postlens.schemas import (
     CLEANED_COLUMNS,
@@ -40,6 +40,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table spread over all cores, for jobs dominated by per-row text work."""
+    return runtime.spread(read_table(spark, data_dir, name))
+
+
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.core_mart(_t(spark, data_dir, "post_store"))
 
@@ -48,7 +53,7 @@ def _core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_job(spark: SparkSession, data_dir: str, fn) -> DataFrame:
-    lake_df = _t(spark, data_dir, "lake_batches")
+    lake_df = _spread(spark, data_dir, "lake_batches")
     return lake_df.select("twitter_text", fn("twitter_text").alias("cleaned"))
 
 
@@ -85,7 +90,7 @@ def contact_relevance_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity in [-1, 1] of every cleaned landed text."""
-    lake_df = _t(spark, data_dir, "lake_batches").select(
+    lake_df = _spread(spark, data_dir, "lake_batches").select(
         "twitter_text", text.clean_text("twitter_text").alias("__cleaned")
     )
     scored = sentiment.with_polarity(lake_df, "__cleaned", _t(spark, data_dir, "polarity_lexicon"))
@@ -94,7 +99,7 @@ def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment code (1, 0, -1) of every cleaned landed text."""
-    lake_df = _t(spark, data_dir, "lake_batches").select(
+    lake_df = _spread(spark, data_dir, "lake_batches").select(
         "twitter_text", text.clean_text("twitter_text").alias("__cleaned")
     )
     scored = sentiment.with_sentiment_code(
@@ -173,7 +178,7 @@ def filter_post_day(spark: SparkSession, data_dir: str, day: dt.date = EVENT_DAY
 
 def filter_contact_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed posts, cleaned, without contact solicitations."""
-    lake_df = _t(spark, data_dir, "lake_batches")
+    lake_df = _spread(spark, data_dir, "lake_batches")
     cleaned = lake_df.withColumn("twitter_text", text.clean_text("twitter_text"))
     return selection.filter_contact_spam(cleaned).select(*LANDED_COLUMNS)
 
@@ -475,7 +480,7 @@ def run_daily_flow(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_D
 def mart_from_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed batch cleaned, filtered, scored, labelled and deduplicated."""
     cleaned = cleaning.clean_landed(
-        _t(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
+        _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
     )
     return mart.core_mart(cleaning.to_stored(cleaned))
 
@@ -578,3 +583,50 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.stream_dedupe_posts(
         spark, feed_root, f"{root}/posts", f"{root}/checkpoint"
     )
+
+
+# Approximate statistics, graph and learned models --------------------------
+
+
+def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors posting per UTC day."""
+    return approx.daily_authors(_t(spark, data_dir, "lake_batches"))
+
+
+def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate follower-count quantiles, verified versus not."""
+    return approx.follower_quantiles(_t(spark, data_dir, "lake_batches"))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 20 most frequent non-stop words of cleaned landed text."""
+    return approx.top_words(
+        _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "stop_words")
+    )
+
+
+def mention_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts over the author-to-mentioned-account graph."""
+    return graph.pagerank(graph.mention_edges(_t(spark, data_dir, "lake_batches")))
+
+
+def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected communities of the undirected mention graph."""
+    landed = _t(spark, data_dir, "lake_batches")
+    edges = graph.mention_edges(landed)
+    return graph.connected_components(graph.undirected_nodes(landed, edges), edges)
+
+
+def learned_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment predicted by a classifier trained on lexicon-scored posts."""
+    predictions, _ = learn.classify(
+        _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
+    )
+    return predictions
+
+
+def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed post with text and its discovered topic."""
+    return learn.topic_clusters(
+        _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "stop_words")
+    )
