@@ -178,8 +178,7 @@ def filter_post_day(spark: SparkSession, data_dir: str, day: dt.date = EVENT_DAY
 
 def filter_contact_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed posts, cleaned, without contact solicitations."""
-    lake_df = _spread(spark, data_dir, "lake_batches")
-    cleaned = lake_df.withColumn("twitter_text", text.clean_text("twitter_text"))
+    cleaned = cleaning.with_cleaned_text(_spread(spark, data_dir, "lake_batches"))
     return selection.filter_contact_spam(cleaned).select(*LANDED_COLUMNS)
 
 
@@ -482,7 +481,10 @@ def mart_from_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_landed(
         _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
     )
-    return mart.core_mart(cleaning.to_stored(cleaned))
+    # The cleaned rows are the post table: materialise them once, since both
+    # the author labels and the labelled posts read them.
+    posts = runtime.cut_lineage(cleaning.to_stored(cleaned))
+    return mart.core_mart(posts)
 
 
 def backfill_day_range(
