@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.runtime import cut_lineage
+
 TOKEN_PATTERN = r"[a-z]+(?:'[a-z]+)?"
 
 # Lexicons up to this many words are embedded in the plan as a literal map.
@@ -144,7 +146,9 @@ def _parts_with_join(df: DataFrame, text: Column, lexicon: DataFrame) -> DataFra
     gathered afterwards holds lexicon hits only, with their positions.
     """
     row = "__score_row"
-    base = df.withColumn(row, F.monotonically_increasing_id())
+    # The row ids are materialised in the shared checkpoint folder so that a
+    # recomputed task cannot renumber rows between the two sides of the join.
+    base = cut_lineage(df.withColumn(row, F.monotonically_increasing_id()))
     exploded = base.select(
         row, F.posexplode(tokens(text)).alias("pos", "token")
     )
