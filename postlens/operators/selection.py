@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import labels, text
-from postlens.operators.topn import DEFAULT_SALT_BUCKETS, nth_per_group, top_n_per_group
+from postlens.operators.topn import DEFAULT_SALT_BUCKETS, nth_per_group, rank_within_groups
 
 # The daily collector keeps at most this many posts per run.
 DAILY_BATCH_CAP = 30_000
@@ -93,9 +93,40 @@ def cap_newest(
     batch_col: str = "batch_date",
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
-    """At most ``n`` newest daily-feed rows per batch; smaller batches keep all rows."""
-    order = newest_first("created_at", "id", "favorite_count", "retweet_count")
-    return top_n_per_group(df, [batch_col], order, n, salt_buckets)
+    """At most ``n`` newest daily-feed rows per batch; smaller batches keep all rows.
+
+    Order: ``created_at`` descending, then id, likes and reposts, NULLs last.
+    Sorting a whole batch is avoided. Rows are first counted per (batch,
+    post time); a running sum over those counts, newest first, finds each
+    batch's boundary time. Rows newer than it are kept outright, older rows
+    are dropped, and only the rows at the boundary time are ranked, by id,
+    likes and reposts, for the slots that remain. A hot batch therefore costs
+    one aggregate and one join instead of one task sorting the whole batch.
+    """
+    ts = "created_at"
+    per_time = df.groupBy(batch_col, ts).agg(F.count(F.lit(1)).alias("__rows"))
+    newest = Window.partitionBy(batch_col).orderBy(F.col(ts).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = per_time.withColumn("__upto", F.sum("__rows").over(newest))
+    marks = running.where(F.col("__upto") - F.col("__rows") < n).select(
+        F.col(batch_col).alias("__batch"),
+        F.col(ts).alias("__ts"),
+        (F.col("__upto") <= n).alias("__whole"),
+        (F.lit(n) - (F.col("__upto") - F.col("__rows"))).alias("__slots"),
+    )
+    kept = df.join(
+        marks,
+        (df[batch_col] == marks["__batch"]) & df[ts].eqNullSafe(marks["__ts"]),
+        "inner",
+    )
+    whole = kept.where(F.col("__whole")).select(*df.columns)
+    boundary = kept.where(~F.col("__whole"))
+    ties = [F.col("id").desc_nulls_last(), F.col("favorite_count").desc_nulls_last(),
+            F.col("retweet_count").desc_nulls_last()]
+    ranked = rank_within_groups(boundary, [batch_col], ties, n, "__rank", salt_buckets)
+    cut = ranked.where(F.col("__rank") <= F.col("__slots")).select(*df.columns)
+    return whole.unionByName(cut)
 
 
 def pick_nth_per_day(

@@ -117,3 +117,28 @@ def test_salted_top_n_equals_plain_window(spark):
     assert sorted(salted.collect()) == sorted(plain.collect())
     nth = topn.nth_per_group(df, ["g"], order, 12, salt_buckets=8).collect()
     assert sorted(nth) == sorted(plain.where("rank = 12").drop("rank").collect())
+
+
+def test_cap_newest_equals_full_sort(spark):
+    from pyspark.sql import Window
+
+    from postlens.operators import selection
+    from postlens.schemas import API_FEED
+
+    base = dt.datetime(2023, 2, 25, 12, 0, 0, tzinfo=UTC)
+    rows = []
+    for i in range(400):
+        ts = None if i % 37 == 0 else base - dt.timedelta(seconds=i // 5)
+        day = dt.date(2023, 2, 26) if i % 4 else dt.date(2023, 2, 27)
+        likes = None if i % 11 == 0 else i % 7
+        rows.append((i // 3, ts, f"p{i}", None, i % 5, likes, "en", False, False, day))
+    rows += rows[:30]
+    feed = spark.createDataFrame(rows, API_FEED)
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last(),
+             F.col("favorite_count").desc_nulls_last(), F.col("retweet_count").desc_nulls_last()]
+    key = ["batch_date", "created_at", "id", "favorite_count", "retweet_count"]
+    for n in (1, 7, 50, 97, 1000):
+        got = selection.cap_newest(feed, n).select(*key)
+        want = feed.withColumn("r", F.row_number().over(Window.partitionBy("batch_date").orderBy(*order)))
+        want = want.where(F.col("r") <= n).select(*key)
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str), n
