@@ -632,3 +632,21 @@ def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.topic_clusters(
         _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "stop_words")
     )
+
+
+# Further dashboard reports -------------------------------------------------
+
+
+def hashtag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily posts and uses of each ASCII hashtag in raw landed text."""
+    return reports.hashtag_trend(_spread(spark, data_dir, "lake_batches"))
+
+
+def mention_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned account and election period: posts, authors and likes."""
+    return reports.mention_reach(_spread(spark, data_dir, "lake_batches"))
+
+
+def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and day of the post table: posts, mean sentiment and influence."""
+    return authors.author_activity(_t(spark, data_dir, "post_store"))

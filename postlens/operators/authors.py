@@ -76,3 +76,17 @@ def label_changes(
         "mean_after",
     )
     return out.where(~F.col("label_before").eqNullSafe(F.col("label_after")))
+
+
+def author_activity(posts: DataFrame, min_followers: int = labels.MIN_FOLLOWERS) -> DataFrame:
+    """Per author and UTC day of post: posts, mean sentiment code and mean influence index.
+
+    Undated rows and rows without an author are skipped. Sentiment codes are
+    read as integers; NULL codes are left out of the mean.
+    """
+    dated = posts.where(F.col("username").isNotNull() & F.col("datetime").isNotNull())
+    return dated.groupBy("username", labels.utc_day("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg(F.col("tweet_sentiment").cast("long")).alias("mean_sentiment"),
+        F.avg(labels.influencer_index(min_followers=min_followers)).alias("mean_influencer_index"),
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions import labels
+from postlens.functions import labels, text
 
 
 def sentiment_trend(core: DataFrame, grain: str = "day") -> DataFrame:
@@ -90,3 +90,43 @@ def batch_overlap(feed: DataFrame) -> DataFrame:
         (F.max("max_likes") - F.min("min_likes")).alias("like_gain"),
     )
     return per_post.where(F.col("batches") >= 2)
+
+
+def hashtag_trend(landed: DataFrame) -> DataFrame:
+    """Per UTC day and lower-cased ASCII hashtag: posts carrying it and total uses.
+
+    Hashtags are read from the raw text with links removed, so a '#' inside a
+    link does not count; cleaning would delete them, so this runs before it.
+    Rows without time or text are skipped.
+    """
+    tags = F.transform(
+        F.regexp_extract_all(text.strip_urls("twitter_text"), F.lit(r"#([A-Za-z0-9_]+)"), 1),
+        lambda t: F.lower(t),
+    )
+    rows = landed.where(F.col("datetime").isNotNull() & F.col("twitter_text").isNotNull()).select(
+        labels.utc_day("datetime").alias("day"), tags.alias("tags")
+    )
+    per_post = rows.select("day", "tags", F.explode(F.array_distinct("tags")).alias("tag"))
+    uses = F.size(F.filter("tags", lambda x: x == F.col("tag")))
+    return per_post.groupBy("day", "tag").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(uses).cast("long").alias("uses")
+    )
+
+
+def mention_reach(landed: DataFrame) -> DataFrame:
+    """Per mentioned handle and election period: posts, distinct authors and likes.
+
+    Handles are case-sensitive; a post mentioning a handle twice counts once.
+    Posts without an author still count toward posts and likes.
+    """
+    rows = landed.where(F.col("twitter_text").isNotNull()).select(
+        labels.election_period("datetime").alias("before_presidential_election"),
+        "username",
+        "number_of_tweet_like",
+        F.explode(F.array_distinct(text.mentioned_handles("twitter_text"))).alias("handle"),
+    )
+    return rows.groupBy("handle", "before_presidential_election").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("username").alias("authors"),
+        F.sum("number_of_tweet_like").alias("likes"),
+    )
