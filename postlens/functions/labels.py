@@ -66,11 +66,17 @@ def sentiment_label(code: Column | str) -> Column:
     """Read a sentiment code as an integer: 1 Positive, 0 Neutral, else Negative.
 
     NULL and any other integer are Negative. A code that is not an integer
-    literal makes the job fail (ANSI cast) instead of being silently labelled.
+    literal makes the job fail, whatever the session's ANSI setting, instead
+    of being silently labelled.
     """
-    value = _col(code).cast("long")
+    raw = _col(code)
+    value = raw.try_cast("long")
     return (
-        F.when(value == 1, F.lit("Positive"))
+        F.when(
+            raw.isNotNull() & value.isNull(),
+            F.raise_error(F.concat(F.lit("sentiment code is not an integer: "), raw.cast("string"))),
+        )
+        .when(value == 1, F.lit("Positive"))
         .when(value == 0, F.lit("Neutral"))
         .otherwise(F.lit("Negative"))
     )

@@ -18,8 +18,10 @@ SELECT
     p.number_of_retweet_count,
     p.number_of_tweet_like,
     a.user_is_influencer,
-    CASE WHEN CAST(p.tweet_sentiment AS BIGINT) = 1 THEN 'Positive'
-         WHEN CAST(p.tweet_sentiment AS BIGINT) = 0 THEN 'Neutral'
+    CASE WHEN p.tweet_sentiment IS NOT NULL AND try_cast(p.tweet_sentiment AS BIGINT) IS NULL
+              THEN raise_error(concat('sentiment code is not an integer: ', p.tweet_sentiment))
+         WHEN try_cast(p.tweet_sentiment AS BIGINT) = 1 THEN 'Positive'
+         WHEN try_cast(p.tweet_sentiment AS BIGINT) = 0 THEN 'Neutral'
          ELSE 'Negative' END AS tweet_sentiment,
     CASE WHEN p.datetime <= timestamp_micros({cutoff_micros}) THEN 'Yes' ELSE 'No' END
         AS before_presidential_election

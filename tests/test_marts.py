@@ -142,3 +142,21 @@ def test_cap_newest_equals_full_sort(spark):
         want = feed.withColumn("r", F.row_number().over(Window.partitionBy("batch_date").orderBy(*order)))
         want = want.where(F.col("r") <= n).select(*key)
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str), n
+
+
+def test_sentiment_label_rejects_non_integer_codes(spark):
+    import pytest
+
+    from postlens.functions import labels
+
+    good = spark.createDataFrame([("1",), ("0",), ("-1",), ("2",), (None,), (" 1",)], "c string")
+    got = [r[0] for r in good.select(labels.sentiment_label("c")).collect()]
+    assert got == ["Positive", "Neutral", "Negative", "Negative", "Negative", "Positive"]
+    bad = spark.createDataFrame([("1",), ("positive",)], "c string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="not an integer"):
+                bad.select(labels.sentiment_label("c")).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
