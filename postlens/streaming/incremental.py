@@ -15,8 +15,9 @@ Sinks are exactly-once:
   current table is the newest version of every key.
 
 Author and word statistics span all history, so their state is one row per
-author or word; hourly sentiment windows keep one row per hour and sign and
-accept rows of any age, as the contract of "no row is late" requires.
+author or word. Hourly sentiment windows keep one row per hour and sign and
+accept rows of any age: batches can land weeks after the posts they hold, and
+none of them may be dropped as late.
 """
 
 from __future__ import annotations

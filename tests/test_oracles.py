@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB.
+"""Every job with an expected-result query returns the same bag of rows as DuckDB.
 
 Checked on the sf0.01 tables and on the odd tables, which add NULLs,
 repeated rows and repeated keys.
