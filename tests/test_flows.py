@@ -128,3 +128,30 @@ def test_state_merge_is_order_free_and_idempotent(spark, small_dir, scratch):
     single = state.merge_latest(spark.createDataFrame([], feed.schema), feed)
     assert _bag(merged) == _bag(single)
     assert merged.count() == feed.select("id").distinct().count()
+
+
+def test_scan_parquet_reads_nanosecond_timestamps(spark, scratch):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from postlens.schemas import RAW_POST
+    from postlens.sources.tables import scan_parquet
+
+    stamps = pd.to_datetime(
+        ["2023-02-25 07:00:00.123456789+00:00", "1969-12-31 23:59:59.999999999+00:00", None]
+    )
+    table = pa.table(
+        {
+            "datetime": pa.array(stamps, type=pa.timestamp("ns", tz="UTC")),
+            "twitter_text": ["a", "b", None],
+        }
+    )
+    path = f"{scratch}/nanos.parquet"
+    pq.write_table(table, path, version="2.6")
+    schema = RAW_POST.__class__([RAW_POST["datetime"], RAW_POST["twitter_text"]])
+    got = scan_parquet(spark, path, schema, nanos_columns=("datetime",)).collect()
+    utc = dt.timezone.utc
+    assert got[0]["datetime"].astimezone(utc) == dt.datetime(2023, 2, 25, 7, 0, 0, 123456, tzinfo=utc)
+    assert got[1]["datetime"].astimezone(utc) == dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=utc)
+    assert got[2]["datetime"] is None
