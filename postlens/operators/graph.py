@@ -39,16 +39,21 @@ def pagerank(
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
+    extra_nodes: DataFrame | None = None,
 ) -> DataFrame:
     """PageRank over weighted edges; dangling nodes spread their rank evenly.
 
-    Nodes are the endpoints of the edges. Iterates until the total absolute
-    change of the ranks is below ``tolerance``. Returns (handle, rank).
+    Nodes are the endpoints of the edges, plus the ``node`` column of
+    ``extra_nodes`` when given (for example every author, mentioning or not).
+    Iterates until the total absolute change of the ranks is below
+    ``tolerance``. Returns (handle, rank).
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    endpoints = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+    if extra_nodes is not None:
+        endpoints = endpoints.union(extra_nodes.select("node").where(F.col("node").isNotNull()))
     nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
+        endpoints
         .distinct()
         .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.col("out_weight").isNull().alias("dangling"))

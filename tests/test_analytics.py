@@ -75,8 +75,8 @@ def test_approx_top_words_small_summary_bound(spark, mid_dir):
         assert exact[w] - total / m < c <= exact[w]
 
 
-def _power_iteration(edges, damping=0.85, iters=500):
-    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+def _power_iteration(edges, damping=0.85, iters=500, extra=()):
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges} | set(extra))
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
     out = np.zeros(n)
@@ -147,3 +147,17 @@ def test_topic_clusters_cover_every_post(spark, small_dir):
     topics = learn.topic_clusters(landed, read_table(spark, small_dir, "stop_words"), topics=4)
     assert topics.count() == landed.where(F.col("twitter_text").isNotNull()).count()
     assert {r[0] for r in topics.select("topic").distinct().collect()} <= set(range(4))
+
+
+def test_pagerank_with_every_author_as_node(spark):
+    # Handles below are made up for the test.
+    rows = [("ann", "@bob"), ("bob", "@ann"), ("cy", "quiet")]
+    landed = spark.createDataFrame(rows, "username string, twitter_text string")
+    edges = graph.mention_edges(landed)
+    authors = landed.select(F.col("username").alias("node"))
+    got = {r["handle"]: r["rank"] for r in graph.pagerank(edges, extra_nodes=authors).collect()}
+    want = _power_iteration([(r["src"], r["dst"], r["weight"]) for r in edges.collect()], extra=["cy"])
+    assert set(got) == set(want) == {"ann", "bob", "cy"}
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-8, k
