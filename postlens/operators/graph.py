@@ -109,9 +109,12 @@ def undirected_nodes(landed: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1_000) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Minimum-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes. Rounds grow with
-    the component diameter, which is small for social graphs.
+    Minimum-label propagation with pointer jumping. Each round a node first
+    takes the smallest label among itself and its neighbours, then the label of
+    that label (labels are always nodes of the same component). Jumping
+    shortens long chains geometrically, so rounds grow with the logarithm of
+    the component diameter rather than the diameter itself. It stops when no
+    label changes.
     """
     pairs = edges.select("src", "dst")
     both = cut_lineage(
@@ -125,15 +128,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offered"))
         )
+        stepped = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("label").alias("previous"),
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+        )
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         updated = cut_lineage(
-            labels.join(offered, "node", "left").select(
+            stepped.join(parents, "label", "left").select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
+                "previous",
             )
         )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
+        changed = updated.where(F.col("label") < F.col("previous")).limit(1).count()
+        labels = updated.drop("previous")
         if changed == 0:
             break
     return labels.select(F.col("node").alias("handle"), F.col("label").alias("community"))

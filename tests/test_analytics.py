@@ -161,3 +161,15 @@ def test_pagerank_with_every_author_as_node(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-8, k
+
+
+def test_communities_on_a_long_chain(spark):
+    # A path a0 - a1 - ... - a39 plus a separate pair and an isolated author.
+    rows = [(f"a{i:02d}", f"@a{i + 1:02d}") for i in range(39)] + [("zed", "@yan"), ("solo", "hi")]
+    landed = spark.createDataFrame(rows, "username string, twitter_text string")
+    edges = graph.mention_edges(landed)
+    got = {r["handle"]: r["community"] for r in graph.connected_components(
+        graph.undirected_nodes(landed, edges), edges).collect()}
+    assert {got[f"a{i:02d}"] for i in range(40)} == {"a00"}
+    assert got["zed"] == got["yan"] == "yan"
+    assert got["solo"] == "solo"
