@@ -647,6 +647,21 @@ def mention_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mention_reach(_spread(spark, data_dir, "lake_batches"))
 
 
+def sentiment_shift_by_author(
+    spark: SparkSession,
+    data_dir: str,
+    min_posts: int = reports.SHIFT_MIN_POSTS,
+    k: int = reports.SHIFT_TOP_K,
+) -> DataFrame:
+    """Authors whose share of Negative posts moves most across the election cutoff."""
+    return reports.sentiment_shift(_core(spark, data_dir), min_posts, k)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, max_lag_days: int = 1) -> DataFrame:
+    """Per landed batch and feed, rows posted more than a day before the batch date."""
+    return reports.late_arrivals(_t(spark, data_dir, "lake_batches"), max_lag_days)
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))

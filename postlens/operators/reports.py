@@ -98,6 +98,10 @@ def hashtag_trend(landed: DataFrame) -> DataFrame:
     Hashtags are read from the raw text with links removed, so a '#' inside a
     link does not count; cleaning would delete them, so this runs before it.
     Rows without time or text are skipped.
+
+    Each post emits one 'use' event per hashtag occurrence and one 'post'
+    event per distinct hashtag, so the work stays linear in the number of
+    hashtags even for very long texts; both sums are pre-aggregated per task.
     """
     tags = F.transform(
         F.regexp_extract_all(text.strip_urls("twitter_text"), F.lit(r"#([A-Za-z0-9_]+)"), 1),
@@ -106,10 +110,20 @@ def hashtag_trend(landed: DataFrame) -> DataFrame:
     rows = landed.where(F.col("datetime").isNotNull() & F.col("twitter_text").isNotNull()).select(
         labels.utc_day("datetime").alias("day"), tags.alias("tags")
     )
-    per_post = rows.select("day", "tags", F.explode(F.array_distinct("tags")).alias("tag"))
-    uses = F.size(F.filter("tags", lambda x: x == F.col("tag")))
-    return per_post.groupBy("day", "tag").agg(
-        F.count(F.lit(1)).alias("posts"), F.sum(uses).cast("long").alias("uses")
+
+    def events(arr, post: int, use: int):
+        return F.transform(
+            arr, lambda t: F.struct(t.alias("tag"), F.lit(post).alias("p"), F.lit(use).alias("u"))
+        )
+
+    per_event = rows.select(
+        "day",
+        F.explode(
+            F.concat(events(F.col("tags"), 0, 1), events(F.array_distinct("tags"), 1, 0))
+        ).alias("e"),
+    )
+    return per_event.groupBy("day", F.col("e.tag").alias("tag")).agg(
+        F.sum("e.p").cast("long").alias("posts"), F.sum("e.u").cast("long").alias("uses")
     )
 
 
@@ -130,3 +144,73 @@ def mention_reach(landed: DataFrame) -> DataFrame:
         F.count_distinct("username").alias("authors"),
         F.sum("number_of_tweet_like").alias("likes"),
     )
+
+
+# Authors need at least this many core rows on each side of the cutoff.
+SHIFT_MIN_POSTS = 3
+
+# Authors listed by the sentiment-shift report.
+SHIFT_TOP_K = 20
+
+
+def sentiment_shift(
+    core: DataFrame, min_posts: int = SHIFT_MIN_POSTS, k: int = SHIFT_TOP_K
+) -> DataFrame:
+    """Authors whose share of Negative posts moves most across the election cutoff.
+
+    Per author: core rows before (period 'Yes') and after ('No') the cutoff,
+    and the share of 'Negative' rows on each side. Only authors with at least
+    ``min_posts`` rows on both sides count. ``shift`` is the share after minus
+    the share before; the ``k`` largest absolute shifts are kept, ties by
+    username in code-point order.
+
+    One grouped aggregate with conditional counts, pre-combined per task, so a
+    prolific author costs one partial row per task; the final top-k keeps
+    only ``k`` rows per task before merging.
+    """
+    before = F.col("before_presidential_election") == F.lit("Yes")
+    negative = F.col("tweet_sentiment") == F.lit("Negative")
+    per_author = core.groupBy("username").agg(
+        F.count_if(before).alias("posts_before"),
+        F.count_if(~before).alias("posts_after"),
+        F.count_if(before & negative).alias("negative_before"),
+        F.count_if(~before & negative).alias("negative_after"),
+    )
+    both = per_author.where(
+        (F.col("posts_before") >= F.lit(min_posts)) & (F.col("posts_after") >= F.lit(min_posts))
+    )
+    share_before = F.col("negative_before").cast("double") / F.col("posts_before").cast("double")
+    share_after = F.col("negative_after").cast("double") / F.col("posts_after").cast("double")
+    shares = both.select(
+        "username",
+        "posts_before",
+        "posts_after",
+        share_before.alias("negative_share_before"),
+        share_after.alias("negative_share_after"),
+        (share_after - share_before).alias("shift"),
+    )
+    return shares.orderBy(F.abs(F.col("shift")).desc(), F.col("username").asc()).limit(k)
+
+
+def late_arrivals(landed: DataFrame, max_lag_days: int = 1) -> DataFrame:
+    """Per (batch_date, feed): how many rows were posted long before their batch date.
+
+    ``lag`` is the number of calendar days from the UTC day of the post to the
+    batch date. A dated row is late when its lag exceeds ``max_lag_days``.
+    Columns: rows, dated_rows (non-NULL post time), late_rows, late_share
+    (late over dated rows, NULL without dated rows) and max_lag_days.
+    One grouped aggregate over the lake, pre-combined per task.
+    """
+    lag = F.datediff(F.col("batch_date"), labels.utc_day("datetime"))
+    counts = landed.groupBy("batch_date", "feed").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("datetime").alias("dated_rows"),
+        F.count_if(lag > F.lit(max_lag_days)).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    share = F.when(
+        F.col("dated_rows") > 0, F.col("late_rows").cast("double") / F.col("dated_rows").cast("double")
+    )
+    return counts.select(
+        "batch_date", "feed", "rows", "dated_rows", "late_rows", share.alias("late_share"), "max_lag_days"
+    )
