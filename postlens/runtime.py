@@ -26,8 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
             )
+        # The setting itself is fixed once the context starts; the context's
+        # checkpoint folder can still be registered.
         root = tempfile.mkdtemp(prefix="postlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
