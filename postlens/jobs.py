@@ -609,13 +609,15 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of accounts over the author-to-mentioned-account graph."""
-    return graph.pagerank(graph.mention_edges(_t(spark, data_dir, "lake_batches")))
+    return graph.pagerank(graph.mention_edges(_spread(spark, data_dir, "lake_batches")))
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected communities of the undirected mention graph."""
-    landed = _t(spark, data_dir, "lake_batches")
-    edges = graph.mention_edges(landed)
+    landed = _spread(spark, data_dir, "lake_batches")
+    # The edges feed both the node list and the first round: extract the
+    # mentions from the text once.
+    edges = runtime.cut_lineage(graph.mention_edges(landed))
     return graph.connected_components(graph.undirected_nodes(landed, edges), edges)
 
 

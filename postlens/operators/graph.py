@@ -6,23 +6,34 @@ that happens; self-mentions are ignored. Both algorithms iterate as plain
 DataFrame joins and aggregates: each step is one join of the current node
 values with the edges and one grouped aggregate, pre-combined per task so a
 heavily mentioned account costs one partial row per task. Every iteration is
-checkpointed to the shared checkpoint folder, which bounds the plan and lets a
+materialised in the shared checkpoint folder, which bounds the plan and lets a
 lost executor be recovered from the last iteration instead of the first.
 Only scalars (node count, dangling mass, change) reach the driver.
+
+PageRank keeps its link table in place across rounds. Up to
+``MAX_BROADCAST_NODES`` nodes (the node count is known exactly before the
+first round) the ranks are broadcast into the link join. Beyond it, links and
+ranks are written as tables bucketed by node with as many buckets as shuffle
+partitions: the link join then reads matching buckets side by side, and the
+only shuffle of a round is that of the pre-aggregated incoming rank sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import text
-from postlens.runtime import cut_lineage
+from postlens.runtime import cut_lineage, unique_name, workspace
+from postlens.sources.catalog import ensure_namespace
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 200
 
+# Ranks of graphs up to this many nodes (tens of bytes each) are broadcast.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 def mention_edges(landed: DataFrame) -> DataFrame:
     """Weighted edges (src, dst, weight) from authors to the handles they mention."""
@@ -34,12 +45,34 @@ def mention_edges(landed: DataFrame) -> DataFrame:
     return mentions.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
+class _RoundStore:
+    """Where PageRank keeps each round: checkpoints, or tables bucketed by a key."""
+
+    def __init__(self, spark: SparkSession, bucketed: bool):
+        self.spark = spark
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.namespace = None
+        if bucketed:
+            self.namespace = unique_name("postlens_rank")
+            ensure_namespace(spark, self.namespace, workspace(spark, self.namespace))
+        self.count = 0
+
+    def keep(self, df: DataFrame, key: str) -> DataFrame:
+        if self.namespace is None:
+            return cut_lineage(df)
+        self.count += 1
+        table = f"{self.namespace}.round_{self.count}"
+        df.write.format("parquet").bucketBy(self.buckets, key).saveAsTable(table)
+        return self.spark.table(table)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
     extra_nodes: DataFrame | None = None,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """PageRank over weighted edges; dangling nodes spread their rank evenly.
 
@@ -47,38 +80,47 @@ def pagerank(
     ``extra_nodes`` when given (for example every author, mentioning or not).
     Iterates until the total absolute change of the ranks is below
     ``tolerance``. Returns (handle, rank).
+
+    The edges are materialised once up front: the node list, the out-weights
+    and the link shares all read them, and recomputing them would repeat the
+    text scan behind them.
     """
+    spark = edges.sparkSession
+    edges = cut_lineage(edges.select("src", "dst", "weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     endpoints = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     if extra_nodes is not None:
         endpoints = endpoints.union(extra_nodes.select("node").where(F.col("node").isNotNull()))
-    nodes = (
-        endpoints
-        .distinct()
+    nodes = cut_lineage(
+        endpoints.distinct()
         .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.col("out_weight").isNull().alias("dangling"))
     )
-    nodes = cut_lineage(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("handle"), F.lit(0.0).alias("rank"))
-    links = cut_lineage(
+    small = n <= max_broadcast_nodes
+    store = _RoundStore(spark, bucketed=not small)
+    links = store.keep(
         edges.join(out_weight, "src").select(
             "src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")
-        )
+        ),
+        "src",
     )
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = store.keep(nodes.withColumn("rank", F.lit(1.0 / n)), "node")
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
+        sources = ranks.select(F.col("node").alias("src"), "rank")
+        if small:
+            sources = F.broadcast(sources)
         incoming = (
-            ranks.select(F.col("node").alias("src"), "rank")
-            .join(links, "src")
+            sources.join(links, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
         )
         spread = dangling_mass / n
-        updated = cut_lineage(
+        updated = store.keep(
             ranks.join(incoming, "node", "left").select(
                 "node",
                 "dangling",
@@ -87,7 +129,8 @@ def pagerank(
                     F.lit(base)
                     + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread))
                 ).alias("rank"),
-            )
+            ),
+            "node",
         )
         stats = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import labels, text
@@ -92,15 +93,18 @@ def _power_iteration(edges, damping=0.85, iters=500, extra=()):
     return dict(zip(nodes, r))
 
 
-def test_pagerank_matches_power_iteration(spark):
-    # Handles below are made up for the test.
+@pytest.mark.parametrize("max_broadcast_nodes", [graph.MAX_BROADCAST_NODES, 0])
+def test_pagerank_matches_power_iteration(spark, max_broadcast_nodes):
+    # Handles below are made up for the test. A bound of 0 nodes takes the
+    # bucketed-table rounds meant for large graphs.
     rows = [
         ("ann", "the @bob and @cy"), ("bob", "@ann @ann hi"), ("cy", "@dee"),
         ("dee", "no mentions"), ("eve", "@bob @eve"), (None, "@ann"), ("fay", None),
     ]
     landed = spark.createDataFrame(rows, "username string, twitter_text string")
     edges = graph.mention_edges(landed)
-    got = {r["handle"]: r["rank"] for r in graph.pagerank(edges).collect()}
+    ranked = graph.pagerank(edges, max_broadcast_nodes=max_broadcast_nodes)
+    got = {r["handle"]: r["rank"] for r in ranked.collect()}
     want = _power_iteration([(r["src"], r["dst"], r["weight"]) for r in edges.collect()])
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
