@@ -664,6 +664,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str, max_lag_days: int =
     return reports.late_arrivals(_t(spark, data_dir, "lake_batches"), max_lag_days)
 
 
+def negative_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose share of Negative posts jumps above the previous week's level."""
+    return reports.negative_spikes(_core(spark, data_dir))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))

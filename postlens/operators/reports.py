@@ -214,3 +214,66 @@ def late_arrivals(landed: DataFrame, max_lag_days: int = 1) -> DataFrame:
     return counts.select(
         "batch_date", "feed", "rows", "dated_rows", "late_rows", share.alias("late_share"), "max_lag_days"
     )
+
+
+# A spike day's Negative share must exceed the trailing mean of the previous
+# SPIKE_LOOKBACK_DAYS days by SPIKE_STDDEVS sample standard deviations, with
+# at least SPIKE_MIN_DAYS of those days present.
+SPIKE_LOOKBACK_DAYS = 7
+SPIKE_MIN_DAYS = 3
+SPIKE_STDDEVS = 2.0
+
+
+def negative_spikes(
+    core: DataFrame,
+    lookback_days: int = SPIKE_LOOKBACK_DAYS,
+    min_days: int = SPIKE_MIN_DAYS,
+    stddevs: float = SPIKE_STDDEVS,
+) -> DataFrame:
+    """UTC days whose share of Negative core rows jumps above its recent level.
+
+    Per day: core rows, Negative rows and their share. The trailing level of a
+    day is the mean and sample standard deviation of the shares of the days
+    present among the ``lookback_days`` calendar days before it. A day is a
+    spike when at least ``min_days`` such days exist and its share exceeds the
+    mean by more than ``stddevs`` standard deviations.
+
+    No window without partitions is needed: every daily row offers its share
+    to each of the following ``lookback_days`` days (an explode of at most
+    ``lookback_days`` rows), and one grouped aggregate per receiving day gives
+    the trailing statistics; both steps are partitioned by day.
+    """
+    negative = F.col("tweet_sentiment") == F.lit("Negative")
+    daily = core.groupBy(labels.utc_day("date_of_tweet").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(negative).alias("negative_posts"),
+    ).withColumn(
+        "negative_share", F.col("negative_posts").cast("double") / F.col("posts").cast("double")
+    )
+    offered = daily.select(
+        F.explode(
+            F.sequence(F.date_add("day", 1), F.date_add("day", lookback_days))
+        ).alias("day"),
+        F.col("negative_share").alias("prior_share"),
+    )
+    trailing = offered.groupBy("day").agg(
+        F.count(F.lit(1)).alias("prior_days"),
+        F.avg("prior_share").alias("trailing_mean"),
+        F.stddev_samp("prior_share").alias("trailing_stddev"),
+    )
+    spikes = daily.join(trailing, "day").where(
+        (F.col("prior_days") >= F.lit(min_days))
+        & (
+            F.col("negative_share")
+            > F.col("trailing_mean") + F.lit(stddevs) * F.col("trailing_stddev")
+        )
+    )
+    return spikes.select(
+        "day",
+        "posts",
+        "negative_posts",
+        "negative_share",
+        "prior_days",
+        "trailing_mean",
+        "trailing_stddev",
+    )

@@ -115,3 +115,32 @@ def test_late_arrivals_by_calendar_day(spark):
     assert got["backfill"] == (2, 1, 0, 0.0, -1)
     only_undated = _lake(spark, [_landed(batch, "daily", None, "x")])
     assert tuple(reports.late_arrivals(only_undated).collect()[0])[2:] == (1, 0, 0, None, None)
+
+
+def test_negative_spikes_use_calendar_lookback(spark):
+    start = dt.datetime(2023, 2, 1, 12, 0, tzinfo=UTC)
+    rows = []
+
+    def day(offset, negative, other):
+        ts = start + dt.timedelta(days=offset)
+        rows.extend(_core_row("u", ts, "Negative") for _ in range(negative))
+        rows.extend(_core_row("u", ts, "Positive") for _ in range(other))
+
+    # Days 0-2 sit at a 0.25 share with no spread, so any rise is a spike.
+    for d in range(3):
+        day(d, 1, 3)
+    day(3, 2, 2)  # 0.5 after three flat days: a spike
+    day(4, 1, 1)  # 0.5 again, but day 3 now widens the spread
+    # Days 5-12 are missing; day 13 sees only days 6..12, none present.
+    day(13, 4, 0)
+    core = spark.createDataFrame(rows, MART)
+    got = {r["day"]: r for r in reports.negative_spikes(core).collect()}
+    assert set(got) == {dt.date(2023, 2, 4)}
+    spike = got[dt.date(2023, 2, 4)]
+    assert (spike["posts"], spike["negative_posts"], spike["prior_days"]) == (4, 2, 3)
+    assert spike["negative_share"] == 0.5
+    assert spike["trailing_mean"] == 0.25 and spike["trailing_stddev"] == 0.0
+    # Day 4 sees shares 0.25, 0.25, 0.25 and 0.5: mean 0.3125, sample sd
+    # 0.125, so its bar is 0.5625 and its 0.5 is no spike.
+    fewer = reports.negative_spikes(core, min_days=5).collect()
+    assert fewer == []
