@@ -16,9 +16,10 @@ Polarity is the sum of contributions over ``1,000,000 * polar tokens``, or 0
 when there are none. The sign of the sum is the sentiment code (1, 0, -1).
 
 Two physical strategies give the same numbers. When the lexicon has at most
-``max_literal_entries`` words it is embedded in the plan as a literal map and
-scoring is a per-row projection with no shuffle. A larger lexicon is joined
-against the exploded tokens instead, so nothing unbounded reaches the driver.
+``max_literal_entries`` words it is embedded in the plan as hashed literal
+sets and scoring is a per-row projection with no shuffle. A larger lexicon is
+joined against the exploded tokens instead, so nothing unbounded reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from postlens.runtime import cut_lineage
 
 TOKEN_PATTERN = r"[a-z]+(?:'[a-z]+)?"
 
-# Lexicons up to this many words are embedded in the plan as a literal map.
+# Lexicons up to this many words are embedded in the plan as hashed literal sets.
 MAX_LITERAL_ENTRIES = 20_000
 
 SCALE = 1_000_000
@@ -80,21 +81,39 @@ def load_lexicon(lexicon: DataFrame, max_entries: int = MAX_LITERAL_ENTRIES) ->
     return rows
 
 
-def _literal_map(rows: list) -> Column:
-    words = [F.lit(r["word"]) for r in rows]
-    entries = [
-        F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["weight"]).cast("int").alias("weight"))
-        for r in rows
-    ]
-    if not rows:
-        return F.map_from_arrays(
-            F.array().cast("array<string>"),
-            F.array().cast("array<struct<kind:string,weight:int>>"),
-        )
-    return F.map_from_arrays(F.array(*words), F.array(*entries))
+ENTRY_TYPE = "struct<kind:string,weight:int>"
 
 
-ENTRY_TYPE = "struct<kind:string,weight:int>"
+def _entry_lookup(rows: list):
+    """A function mapping a token column to its lexicon entry, or NULL.
+
+    Literal ``IN`` lists become hash sets in the optimized plan. A token is
+    first tested against the set of all lexicon words, one hash probe, which
+    settles the common case of a word outside the lexicon. Only a hit walks a
+    short ``CASE`` over the sets of words sharing one (kind, weight) entry;
+    weights are whole hundredths, so there are a few hundred such sets at
+    most, however many words the lexicon has. A literal map would instead
+    compare the token with every lexicon word in turn.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for r in rows:
+        groups.setdefault((r["kind"], r["weight"]), []).append(r["word"])
+    ordered = sorted(groups.items(), key=lambda kv: (-len(kv[1]), str(kv[0])))
+    every_word = [r["word"] for r in rows]
+
+    def lookup(token: Column) -> Column:
+        if not rows:
+            return F.lit(None).cast(ENTRY_TYPE)
+        entry = None
+        for (kind, weight), group in ordered:
+            value = F.struct(
+                F.lit(kind).alias("kind"), F.lit(weight).cast("int").alias("weight")
+            )
+            hit = token.isin(group)
+            entry = F.when(hit, value) if entry is None else entry.when(hit, value)
+        return F.when(token.isin(every_word), entry)
+
+    return lookup
 
 
 def score_parts(text: Column | str, rows: list) -> Column:
@@ -104,8 +123,8 @@ def score_parts(text: Column | str, rows: list) -> Column:
     each token is looked up once and scoring is linear in the text length even
     when the optimizer inlines the expression into a filter.
     """
-    lex = _literal_map(rows)
-    entries = F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
+    lookup = _entry_lookup(rows)
+    entries = F.transform(tokens(text), lookup)
     start = F.struct(
         F.lit(0).cast("long").alias("sum"),
         F.lit(0).alias("hits"),

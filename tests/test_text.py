@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -202,3 +206,59 @@ def test_polarity_sign_has_no_neutral_band(spark):
     df = spark.createDataFrame([(1e-9,), (-1e-9,), (0.0,), (None,)], "p double")
     got = [r[0] for r in df.select(sentiment.polarity_sign("p")).collect()]
     assert got == [1, -1, 0, 0]
+
+
+def _letters(i: int) -> str:
+    out = ""
+    while True:
+        out = chr(ord("a") + i % 26) + out
+        i //= 26
+        if i == 0:
+            return out
+
+
+def _generated_lexicon():
+    """300 polar words in 15 weight groups, 12 intensifiers and 5 negators."""
+    rows = [(f"pol{_letters(i)}", "polar", (i % 15) * 13 - 91) for i in range(300)]
+    rows += [(f"int{_letters(i)}", "intensifier", 120 + 40 * (i % 3)) for i in range(12)]
+    rows += [(f"neg{_letters(i)}", "negator", None) for i in range(5)]
+    return rows
+
+
+def _py_score(text: str, lex: dict) -> tuple[int, int]:
+    toks = re.findall(r"[a-z]+(?:'[a-z]+)?", text.lower())
+    total = hits = 0
+    for i, tok in enumerate(toks):
+        entry = lex.get(tok)
+        if entry is None or entry[0] != "polar":
+            continue
+        prev = lex.get(toks[i - 1]) if i >= 1 else None
+        if prev is not None and prev[0] == "intensifier":
+            m, neg = prev[1], (lex.get(toks[i - 2]) if i >= 2 else None)
+        else:
+            m, neg = 100, prev
+        n = -50 if neg is not None and neg[0] == "negator" else 100
+        total += max(-1_000_000, min(1_000_000, entry[1] * m * n))
+        hits += 1
+    return total, hits
+
+
+@pytest.mark.parametrize("max_entries", [sentiment.MAX_LITERAL_ENTRIES, 0])
+def test_generated_lexicon_matches_python_scorer(spark, max_entries):
+    rows = _generated_lexicon()
+    lex = {w: (k, wt) for w, k, wt in rows}
+    rng = random.Random(7)
+    vocab = [w for w, _, _ in rows] + ["the", "vote", "it's", "ok", "INEC,"]
+    texts = [
+        " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 15))) + rng.choice(["", "!", " ."])
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    lexicon = spark.createDataFrame(rows, "word string, kind string, weight int")
+    out = sentiment.with_lexicon_scores(df, "t", lexicon, max_entries)
+    for r in out.collect():
+        total, hits = _py_score(r["t"], lex)
+        assert r["polar_hits"] == hits, r["t"]
+        want = 0.0 if hits == 0 else total / (1_000_000 * hits)
+        assert abs(r["polarity"] - want) < 1e-12, r["t"]
+        assert r["tweet_sentiment"] == (total > 0) - (total < 0), r["t"]
