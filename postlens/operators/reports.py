@@ -243,6 +243,8 @@ def negative_spikes(
     ``lookback_days`` rows), and one grouped aggregate per receiving day gives
     the trailing statistics; both steps are partitioned by day.
     """
+    if lookback_days < 1:
+        raise ValueError(f"lookback_days must be at least 1, got {lookback_days}")
     negative = F.col("tweet_sentiment") == F.lit("Negative")
     daily = core.groupBy(labels.utc_day("date_of_tweet").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from postlens.operators import reports
 from postlens.schemas import LANDED_POST, MART
 
@@ -144,3 +146,5 @@ def test_negative_spikes_use_calendar_lookback(spark):
     # 0.125, so its bar is 0.5625 and its 0.5 is no spike.
     fewer = reports.negative_spikes(core, min_days=5).collect()
     assert fewer == []
+    with pytest.raises(ValueError):
+        reports.negative_spikes(core, lookback_days=0)
