@@ -238,10 +238,11 @@ def negative_spikes(
     spike when at least ``min_days`` such days exist and its share exceeds the
     mean by more than ``stddevs`` standard deviations.
 
-    No window without partitions is needed: every daily row offers its share
-    to each of the following ``lookback_days`` days (an explode of at most
-    ``lookback_days`` rows), and one grouped aggregate per receiving day gives
-    the trailing statistics; both steps are partitioned by day.
+    No window without partitions and no self-join are needed: every daily row
+    is repeated for its own day (offset 0) and for each of the following
+    ``lookback_days`` days, and one grouped aggregate per receiving day yields
+    both that day's own figures and its trailing statistics. The core rows
+    are therefore aggregated once, and every step is partitioned by day.
     """
     if lookback_days < 1:
         raise ValueError(f"lookback_days must be at least 1, got {lookback_days}")
@@ -252,19 +253,32 @@ def negative_spikes(
     ).withColumn(
         "negative_share", F.col("negative_posts").cast("double") / F.col("posts").cast("double")
     )
-    offered = daily.select(
-        F.explode(
-            F.sequence(F.date_add("day", 1), F.date_add("day", lookback_days))
-        ).alias("day"),
-        F.col("negative_share").alias("prior_share"),
+    repeated = daily.select(
+        "posts",
+        "negative_posts",
+        "negative_share",
+        "day",
+        F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("offset"),
+    ).select(
+        F.date_add("day", F.col("offset")).alias("day"),
+        (F.col("offset") == 0).alias("own"),
+        "posts",
+        "negative_posts",
+        "negative_share",
     )
-    trailing = offered.groupBy("day").agg(
-        F.count(F.lit(1)).alias("prior_days"),
-        F.avg("prior_share").alias("trailing_mean"),
-        F.stddev_samp("prior_share").alias("trailing_stddev"),
+    own = F.col("own")
+    prior_share = F.when(~own, F.col("negative_share"))
+    per_day = repeated.groupBy("day").agg(
+        F.max(F.when(own, F.col("posts"))).alias("posts"),
+        F.max(F.when(own, F.col("negative_posts"))).alias("negative_posts"),
+        F.max(F.when(own, F.col("negative_share"))).alias("negative_share"),
+        F.count_if(~own).alias("prior_days"),
+        F.avg(prior_share).alias("trailing_mean"),
+        F.stddev_samp(prior_share).alias("trailing_stddev"),
     )
-    spikes = daily.join(trailing, "day").where(
-        (F.col("prior_days") >= F.lit(min_days))
+    spikes = per_day.where(
+        F.col("posts").isNotNull()
+        & (F.col("prior_days") >= F.lit(min_days))
         & (
             F.col("negative_share")
             > F.col("trailing_mean") + F.lit(stddevs) * F.col("trailing_stddev")
