@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import labels, text
 from postlens.operators.topn import DEFAULT_SALT_BUCKETS, nth_per_group, rank_within_groups
+from postlens.runtime import cut_lineage
 
 # The daily collector keeps at most this many posts per run.
 DAILY_BATCH_CAP = 30_000
@@ -109,11 +110,15 @@ def cap_newest(
         Window.unboundedPreceding, Window.currentRow
     )
     running = per_time.withColumn("__upto", F.sum("__rows").over(newest))
-    marks = running.where(F.col("__upto") - F.col("__rows") < n).select(
-        F.col(batch_col).alias("__batch"),
-        F.col(ts).alias("__ts"),
-        (F.col("__upto") <= n).alias("__whole"),
-        (F.lit(n) - (F.col("__upto") - F.col("__rows"))).alias("__slots"),
+    # At most n post times per batch survive; materialising them once lets
+    # both halves below read the marks instead of re-aggregating the feed.
+    marks = cut_lineage(
+        running.where(F.col("__upto") - F.col("__rows") < n).select(
+            F.col(batch_col).alias("__batch"),
+            F.col(ts).alias("__ts"),
+            (F.col("__upto") <= n).alias("__whole"),
+            (F.lit(n) - (F.col("__upto") - F.col("__rows"))).alias("__slots"),
+        )
     )
     kept = df.join(
         marks,
