@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.runtime import cut_lineage
+from postlens.runtime import materialise
 
 TOKEN_PATTERN = r"[a-z]+(?:'[a-z]+)?"
 
@@ -165,9 +165,9 @@ def _parts_with_join(df: DataFrame, text: Column, lexicon: DataFrame) -> DataFra
     gathered afterwards holds lexicon hits only, with their positions.
     """
     row = "__score_row"
-    # The row ids are materialised in the shared checkpoint folder so that a
+    # The row ids are written to the shared checkpoint folder so that a
     # recomputed task cannot renumber rows between the two sides of the join.
-    base = cut_lineage(df.withColumn(row, F.monotonically_increasing_id()))
+    base = materialise(df.withColumn(row, F.monotonically_increasing_id()), "scored_rows")
     exploded = base.select(
         row, F.posexplode(tokens(text)).alias("pos", "token")
     )

@@ -481,9 +481,9 @@ def mart_from_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_landed(
         _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
     )
-    # The cleaned rows are the post table: materialise them once, since both
-    # the author labels and the labelled posts read them.
-    posts = runtime.cut_lineage(cleaning.to_stored(cleaned))
+    # The cleaned rows are the post table: write them once, since both the
+    # author labels (three columns) and the labelled posts read them.
+    posts = runtime.materialise(cleaning.to_stored(cleaned), "cleaned_posts")
     return mart.core_mart(posts)
 
 

@@ -54,6 +54,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the shared checkpoint folder; read it back.
+
+    Like :func:`cut_lineage`, the result survives the loss of the executors
+    that computed it and ends the lineage. For wide tables it is also cheaper
+    to read: later steps decode only the columns they select from compressed
+    columnar files, instead of deserialising whole rows.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
