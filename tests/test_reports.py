@@ -48,6 +48,7 @@ def test_hashtag_trend_counts_posts_and_uses(spark):
 
 
 def test_mention_reach_counts_each_post_once(spark):
+    # Handles and authors below are made up for the test.
     before = CUT
     after = CUT + dt.timedelta(seconds=1)
     rows = [
@@ -72,6 +73,7 @@ def _core_row(user, ts, sentiment):
 
 
 def test_sentiment_shift_ranks_by_absolute_change(spark):
+    # Authors below are made up for the test.
     b = CUT
     a = CUT + dt.timedelta(hours=1)
     rows = []
