@@ -669,6 +669,11 @@ def negative_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.negative_spikes(_core(spark, data_dir))
 
 
+def audience_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and sentiment label: posts, authors and the followers those authors reach."""
+    return reports.audience_reach(_t(spark, data_dir, "post_store"))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))

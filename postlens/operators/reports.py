@@ -293,3 +293,46 @@ def negative_spikes(
         "trailing_mean",
         "trailing_stddev",
     )
+
+
+def audience_reach(posts: DataFrame) -> DataFrame:
+    """Per UTC day and sentiment label: posts, authors and the audience they reach.
+
+    Stored rows are deduplicated first, so re-run copies count once, and need
+    an author and a time. An author's audience on a day is the follower count
+    of their latest row that day (the highest count when several rows share
+    that time; NULL counts add nothing). ``reach`` sums that audience over
+    the distinct authors posting with the label that day, so an author who
+    posts ten times is counted once.
+
+    Every step is a grouped aggregate pre-combined per task, or a join of
+    one-row-per-author-day tables, so a prolific author is never one group.
+    """
+    rows = (
+        posts.distinct()
+        .where(F.col("username").isNotNull() & F.col("datetime").isNotNull())
+        .select(
+            labels.utc_day("datetime").alias("day"),
+            labels.sentiment_label("tweet_sentiment").alias("tweet_sentiment"),
+            "username",
+            "datetime",
+            "number_of_followers",
+        )
+    )
+    latest = rows.groupBy("day", "username").agg(
+        F.max(F.struct("datetime", "number_of_followers"))
+        .getField("number_of_followers")
+        .alias("audience")
+    )
+    per_author = rows.groupBy("day", "tweet_sentiment", "username").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    return (
+        per_author.join(latest, ["day", "username"])
+        .groupBy("day", "tweet_sentiment")
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.count(F.lit(1)).alias("authors"),
+            F.sum("audience").alias("reach"),
+        )
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from postlens.operators import reports
-from postlens.schemas import LANDED_POST, MART
+from postlens.schemas import LANDED_POST, MART, STORED_POST
 
 UTC = dt.timezone.utc
 CUT = dt.datetime(2023, 2, 25, 7, 0, 0, tzinfo=UTC)
@@ -150,3 +150,27 @@ def test_negative_spikes_use_calendar_lookback(spark):
     assert fewer == []
     with pytest.raises(ValueError):
         reports.negative_spikes(core, lookback_days=0)
+
+
+def test_audience_reach_counts_each_author_once(spark):
+    # Authors below are made up for the test.
+    morning = dt.datetime(2023, 2, 25, 8, 0, tzinfo=UTC)
+    noon = dt.datetime(2023, 2, 25, 12, 0, tzinfo=UTC)
+
+    def post(ts, user, followers, code, text="x"):
+        return (ts, text, user, None, followers, 1, None, 0, 0, code)
+
+    rows = [
+        post(morning, "amy", 100, "1", "a"),
+        post(noon, "amy", 150, "1", "b"),
+        post(noon, "amy", 140, "-1", "c"),  # same latest time: the higher count wins
+        post(noon, "amy", 140, "-1", "c"),  # a re-run copy counts once
+        post(morning, "bo", None, "1"),  # no follower count: adds posts, not reach
+        post(morning, None, 999, "1"),  # no author: skipped
+        post(None, "cy", 999, "1"),  # no time: skipped
+    ]
+    got = {
+        r["tweet_sentiment"]: (r["posts"], r["authors"], r["reach"])
+        for r in reports.audience_reach(spark.createDataFrame(rows, STORED_POST)).collect()
+    }
+    assert got == {"Positive": (3, 2, 150), "Negative": (1, 1, 150)}
