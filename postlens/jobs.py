@@ -674,6 +674,11 @@ def audience_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.audience_reach(_t(spark, data_dir, "post_store"))
 
 
+def newcomer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: authors, first-time authors of the whole lake, and their share."""
+    return reports.newcomer_share(_t(spark, data_dir, "lake_batches"))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))

@@ -336,3 +336,28 @@ def audience_reach(posts: DataFrame) -> DataFrame:
             F.sum("audience").alias("reach"),
         )
     )
+
+
+def newcomer_share(landed: DataFrame) -> DataFrame:
+    """Per UTC day of post: authors, authors seen for the first time, and their share.
+
+    An author's first day is the earliest UTC day of any of their landed rows
+    with a time, over the whole lake and both feeds. Rows without author or
+    time are skipped. ``newcomer_share`` is newcomers over that day's authors.
+
+    Both inputs of the join are aggregates: one row per (day, author) and one
+    row per author, so a prolific author adds one row per day, not per post.
+    """
+    day_authors = (
+        landed.where(F.col("username").isNotNull() & F.col("datetime").isNotNull())
+        .groupBy(labels.utc_day("datetime").alias("day"), "username")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    first_seen = day_authors.groupBy("username").agg(F.min("day").alias("first_day"))
+    counts = day_authors.join(first_seen, "username").groupBy("day").agg(
+        F.count(F.lit(1)).alias("authors"),
+        F.count_if(F.col("first_day") == F.col("day")).alias("newcomers"),
+    )
+    return counts.withColumn(
+        "newcomer_share", F.col("newcomers").cast("double") / F.col("authors").cast("double")
+    )

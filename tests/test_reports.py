@@ -174,3 +174,27 @@ def test_audience_reach_counts_each_author_once(spark):
         for r in reports.audience_reach(spark.createDataFrame(rows, STORED_POST)).collect()
     }
     assert got == {"Positive": (3, 2, 150), "Negative": (1, 1, 150)}
+
+
+def test_newcomer_share_by_first_post_day(spark):
+    # Authors below are made up for the test.
+    d1 = dt.datetime(2023, 2, 24, 23, 59, tzinfo=UTC)
+    d2 = dt.datetime(2023, 2, 25, 0, 1, tzinfo=UTC)
+    late = dt.date(2023, 3, 10)
+    rows = [
+        _landed(late, "backfill", d2, "x", "amy"),  # landed late, still first seen on day 2
+        _landed(DAY, "daily", d1, "x", "bo"),
+        _landed(DAY, "daily", d2, "x", "bo"),
+        _landed(DAY, "daily", d2, "x", "bo"),
+        _landed(DAY, "daily", d2, "x", "Bo"),  # handles are case-sensitive
+        _landed(DAY, "daily", None, "x", "cy"),  # no time: skipped
+        _landed(DAY, "daily", d1, "x", None),  # no author: skipped
+    ]
+    got = {
+        r["day"]: (r["authors"], r["newcomers"], r["newcomer_share"])
+        for r in reports.newcomer_share(_lake(spark, rows)).collect()
+    }
+    assert got == {
+        dt.date(2023, 2, 24): (1, 1, 1.0),
+        dt.date(2023, 2, 25): (3, 2, 2 / 3),
+    }
