@@ -149,7 +149,12 @@ def undirected_nodes(landed: DataFrame, edges: DataFrame) -> DataFrame:
     return authors.union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1_000) -> DataFrame:
+def connected_components(
+    nodes: DataFrame,
+    edges: DataFrame,
+    max_iterations: int = 1_000,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     Minimum-label propagation with pointer jumping. Each round a node first
@@ -158,25 +163,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     shortens long chains geometrically, so rounds grow with the logarithm of
     the component diameter rather than the diameter itself. It stops when no
     label changes.
+
+    The stepped labels are materialised before the jump, which reads them
+    twice, so a round never recomputes its edge join. Up to
+    ``max_broadcast_nodes`` nodes the labels are broadcast into both joins:
+    the edge table then stays in place, and the jump, whose key is shared by
+    a whole component once it has converged, cannot skew. Larger graphs use
+    shuffle joins, where adaptive execution splits skewed partitions.
     """
     pairs = edges.select("src", "dst")
     both = cut_lineage(
         pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    small = labels.count() <= max_broadcast_nodes
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_iterations):
         offered = (
-            labels.withColumnRenamed("node", "src")
+            side(labels.select(F.col("node").alias("src"), "label"))
             .join(both, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offered"))
         )
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("previous"),
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+        stepped = cut_lineage(
+            labels.join(offered, "node", "left").select(
+                "node",
+                F.col("label").alias("previous"),
+                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+            )
         )
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        parents = side(stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label")))
         updated = cut_lineage(
             stepped.join(parents, "label", "left").select(
                 "node",

@@ -112,11 +112,14 @@ def test_pagerank_matches_power_iteration(spark, max_broadcast_nodes):
         assert abs(got[k] - v) < 1e-8, k
 
 
-def test_communities_match_union_find(spark, small_dir):
+@pytest.mark.parametrize("max_broadcast_nodes", [graph.MAX_BROADCAST_NODES, 0])
+def test_communities_match_union_find(spark, small_dir, max_broadcast_nodes):
+    # A bound of 0 nodes takes the shuffle joins meant for large graphs.
     landed = read_table(spark, small_dir, "lake_batches")
     edges = graph.mention_edges(landed)
     nodes = graph.undirected_nodes(landed, edges)
-    got = {r["handle"]: r["community"] for r in graph.connected_components(nodes, edges).collect()}
+    found = graph.connected_components(nodes, edges, max_broadcast_nodes=max_broadcast_nodes)
+    got = {r["handle"]: r["community"] for r in found.collect()}
     parent = {r["node"]: r["node"] for r in nodes.collect()}
 
     def find(x):
@@ -167,13 +170,14 @@ def test_pagerank_with_every_author_as_node(spark):
         assert abs(got[k] - v) < 1e-8, k
 
 
-def test_communities_on_a_long_chain(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [graph.MAX_BROADCAST_NODES, 0])
+def test_communities_on_a_long_chain(spark, max_broadcast_nodes):
     # A path a0 - a1 - ... - a39 plus a separate pair and an isolated author.
     rows = [(f"a{i:02d}", f"@a{i + 1:02d}") for i in range(39)] + [("zed", "@yan"), ("solo", "hi")]
     landed = spark.createDataFrame(rows, "username string, twitter_text string")
     edges = graph.mention_edges(landed)
     got = {r["handle"]: r["community"] for r in graph.connected_components(
-        graph.undirected_nodes(landed, edges), edges).collect()}
+        graph.undirected_nodes(landed, edges), edges, max_broadcast_nodes=max_broadcast_nodes).collect()}
     assert {got[f"a{i:02d}"] for i in range(40)} == {"a00"}
     assert got["zed"] == got["yan"] == "yan"
     assert got["solo"] == "solo"
