@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files postlens.zip -m postlens top_words_report /data/posts
+    spark-submit --py-files postlens.zip postlens/__main__.py top_words_report /data/posts
     python -m postlens build_core_mart /data/posts --output /data/marts/core
 
 With ``--output`` the result is written there as Parquet (replacing what is
