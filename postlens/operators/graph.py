@@ -11,8 +11,9 @@ lost executor be recovered from the last iteration instead of the first.
 Only scalars (node count, dangling mass, change) reach the driver.
 
 PageRank keeps its link table in place across rounds. Up to
-``MAX_BROADCAST_NODES`` nodes (the node count is known exactly before the
-first round) the ranks are broadcast into the link join. Beyond it, links and
+``MAX_BROADCAST_NODES`` nodes and ``MAX_BROADCAST_HANDLE_BYTES`` of handles
+(both measured exactly before the first round) the ranks are broadcast into
+the link join. Beyond it, links and
 ranks are written as tables bucketed by node with as many buckets as shuffle
 partitions: the link join then reads matching buckets side by side, and the
 only shuffle of a round is that of the pre-aggregated incoming rank sums.
@@ -31,8 +32,19 @@ DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 200
 
-# Ranks of graphs up to this many nodes (tens of bytes each) are broadcast.
+# Node values are broadcast only for graphs with at most this many nodes whose
+# handles total at most this many bytes (each row adds a few dozen more).
 MAX_BROADCAST_NODES = 1_000_000
+MAX_BROADCAST_HANDLE_BYTES = 64 * 1024 * 1024
+
+
+def _fits_broadcast(nodes: DataFrame, max_nodes: int) -> tuple[int, bool]:
+    """Node count, and whether per-node values may be broadcast (one aggregate)."""
+    row = nodes.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("node")).alias("bytes")
+    ).first()
+    n, size = row["n"], row["bytes"] or 0
+    return n, n <= max_nodes and size <= MAX_BROADCAST_HANDLE_BYTES
 
 
 def mention_edges(landed: DataFrame) -> DataFrame:
@@ -96,10 +108,9 @@ def pagerank(
         .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.col("out_weight").isNull().alias("dangling"))
     )
-    n = nodes.count()
+    n, small = _fits_broadcast(nodes, max_broadcast_nodes)
     if n == 0:
         return nodes.select(F.col("node").alias("handle"), F.lit(0.0).alias("rank"))
-    small = n <= max_broadcast_nodes
     store = _RoundStore(spark, bucketed=not small)
     links = store.keep(
         edges.join(out_weight, "src").select(
@@ -176,7 +187,7 @@ def connected_components(
         pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    small = labels.count() <= max_broadcast_nodes
+    _, small = _fits_broadcast(labels, max_broadcast_nodes)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
