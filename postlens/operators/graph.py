@@ -57,7 +57,7 @@ def mention_edges(landed: DataFrame) -> DataFrame:
     return mentions.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
-class _RoundStore:
+class RoundStore:
     """Where PageRank keeps each round: checkpoints, or tables bucketed by a key."""
 
     def __init__(self, spark: SparkSession, bucketed: bool):
@@ -70,6 +70,7 @@ class _RoundStore:
         self.count = 0
 
     def keep(self, df: DataFrame, key: str) -> DataFrame:
+        """Materialise ``df``; in a bucketed store, bucketed by ``key``."""
         if self.namespace is None:
             return cut_lineage(df)
         self.count += 1
@@ -78,6 +79,39 @@ class _RoundStore:
         return self.spark.table(table)
 
 
+def next_ranks(
+    ranks: DataFrame,
+    links: DataFrame,
+    base: float,
+    damping: float,
+    spread: float,
+    broadcast_ranks: bool = False,
+) -> DataFrame:
+    """One PageRank round: (node, dangling, previous, rank) from (node, dangling, rank).
+
+    Each node sends ``rank * share`` along its links; the sums per receiving
+    node, pre-aggregated per task, are the round's only shuffle when ranks
+    and links are co-partitioned by node, or when the ranks are broadcast.
+    """
+    sources = ranks.select(F.col("node").alias("src"), "rank")
+    if broadcast_ranks:
+        sources = F.broadcast(sources)
+    incoming = (
+        sources.join(links, "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
+    )
+    return ranks.join(incoming, "node", "left").select(
+        "node",
+        "dangling",
+        F.col("rank").alias("previous"),
+        (
+            F.lit(base)
+            + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread))
+        ).alias("rank"),
+    )
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
@@ -111,7 +145,7 @@ def pagerank(
     n, small = _fits_broadcast(nodes, max_broadcast_nodes)
     if n == 0:
         return nodes.select(F.col("node").alias("handle"), F.lit(0.0).alias("rank"))
-    store = _RoundStore(spark, bucketed=not small)
+    store = RoundStore(spark, bucketed=not small)
     links = store.keep(
         edges.join(out_weight, "src").select(
             "src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")
@@ -122,25 +156,8 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
-        sources = ranks.select(F.col("node").alias("src"), "rank")
-        if small:
-            sources = F.broadcast(sources)
-        incoming = (
-            sources.join(links, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
-        )
-        spread = dangling_mass / n
         updated = store.keep(
-            ranks.join(incoming, "node", "left").select(
-                "node",
-                "dangling",
-                F.col("rank").alias("previous"),
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(spread))
-                ).alias("rank"),
-            ),
+            next_ranks(ranks, links, base, damping, dangling_mass / n, broadcast_ranks=small),
             "node",
         )
         stats = updated.agg(
