@@ -636,6 +636,15 @@ def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment mix of each discovered topic of the landed posts."""
+    return learn.topic_sentiment(
+        _spread(spark, data_dir, "lake_batches"),
+        _t(spark, data_dir, "stop_words"),
+        _t(spark, data_dir, "polarity_lexicon"),
+    )
+
+
 # Further dashboard reports -------------------------------------------------
 
 

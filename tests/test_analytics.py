@@ -181,3 +181,21 @@ def test_communities_on_a_long_chain(spark, max_broadcast_nodes):
     assert {got[f"a{i:02d}"] for i in range(40)} == {"a00"}
     assert got["zed"] == got["yan"] == "yan"
     assert got["solo"] == "solo"
+
+
+def test_topic_sentiment_shares_cover_every_post(spark, small_dir):
+    landed = read_table(spark, small_dir, "lake_batches")
+    mix = learn.topic_sentiment(
+        landed,
+        read_table(spark, small_dir, "stop_words"),
+        read_table(spark, small_dir, "polarity_lexicon"),
+        topics=4,
+    ).collect()
+    assert sum(r["posts"] for r in mix) == landed.where(F.col("twitter_text").isNotNull()).count()
+    assert {r["tweet_sentiment"] for r in mix} <= {"Positive", "Neutral", "Negative"}
+    per_topic = defaultdict(float)
+    for r in mix:
+        assert 0 < r["share"] <= 1
+        per_topic[r["topic"]] += r["share"]
+    assert set(per_topic) <= set(range(4))
+    assert all(abs(v - 1.0) < 1e-9 for v in per_topic.values())
