@@ -688,6 +688,11 @@ def newcomer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.newcomer_share(_t(spark, data_dir, "lake_batches"))
 
 
+def repost_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-feed posts seen in several batches, with their repost gain per day."""
+    return reports.repost_velocity(_t(spark, data_dir, "api_feed"))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))

@@ -361,3 +361,27 @@ def newcomer_share(landed: DataFrame) -> DataFrame:
     return counts.withColumn(
         "newcomer_share", F.col("newcomers").cast("double") / F.col("authors").cast("double")
     )
+
+
+def repost_velocity(feed: DataFrame) -> DataFrame:
+    """Posts collected in two or more batches, with their repost gain per day.
+
+    A post's count in a batch is the highest ``retweet_count`` observed in it
+    (counts only grow). ``retweets_per_day`` is the count in the last batch
+    minus the count in the first, over the days between the two batch dates;
+    NULL when either count is NULL. Two grouped aggregates, (id, batch) then
+    id, both pre-combined per task, as in :func:`batch_overlap`.
+    """
+    per_batch = feed.groupBy("id", "batch_date").agg(F.max("retweet_count").alias("retweets"))
+    per_post = per_batch.groupBy("id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.min("batch_date").alias("first_batch"),
+        F.max("batch_date").alias("last_batch"),
+        F.min_by("retweets", "batch_date").alias("first_retweets"),
+        F.max_by("retweets", "batch_date").alias("last_retweets"),
+    ).where(F.col("batches") >= 2)
+    days = F.datediff(F.col("last_batch"), F.col("first_batch"))
+    return per_post.withColumn(
+        "retweets_per_day",
+        (F.col("last_retweets") - F.col("first_retweets")).cast("double") / days.cast("double"),
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from postlens.operators import reports
-from postlens.schemas import LANDED_POST, MART, STORED_POST
+from postlens.schemas import API_FEED, LANDED_POST, MART, STORED_POST
 
 UTC = dt.timezone.utc
 CUT = dt.datetime(2023, 2, 25, 7, 0, 0, tzinfo=UTC)
@@ -198,3 +198,21 @@ def test_newcomer_share_by_first_post_day(spark):
         dt.date(2023, 2, 24): (1, 1, 1.0),
         dt.date(2023, 2, 25): (3, 2, 2 / 3),
     }
+
+
+def test_repost_velocity_per_day_between_batches(spark):
+    def obs(post_id, batch, retweets):
+        return (post_id, None, "x", None, retweets, 0, "en", False, False, batch)
+
+    d1, d3, d4 = dt.date(2023, 2, 24), dt.date(2023, 2, 26), dt.date(2023, 2, 27)
+    rows = [
+        obs(1, d1, 2), obs(1, d1, 4), obs(1, d3, 10), obs(1, d3, 9),  # 4 -> 10 over 2 days
+        obs(2, d1, 5), obs(2, d1, 5),  # one batch only: absent
+        obs(3, d3, 1), obs(3, d4, None),  # unknown last count
+        obs(4, d1, 0), obs(4, d3, 1), obs(4, d4, 7),  # first and last batches count
+    ]
+    got = {
+        r["id"]: (r["batches"], r["first_retweets"], r["last_retweets"], r["retweets_per_day"])
+        for r in reports.repost_velocity(spark.createDataFrame(rows, API_FEED)).collect()
+    }
+    assert got == {1: (2, 4, 10, 3.0), 3: (2, 1, None, None), 4: (3, 0, 7, 7 / 3)}
