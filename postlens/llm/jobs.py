@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import mixing, quality, sharding
+from postlens.llm import decontaminate, mixing, quality, sharding, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicates(_documents(spark, data_dir), shingle=3, distance=2).select(
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontaminate.find_items(_documents(spark, data_dir), items)

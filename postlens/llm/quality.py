@@ -189,7 +189,7 @@ def fit_votes(votes: DataFrame, rounds: int = 200, tolerance: float = 1e-6) -> V
 
 
 def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add the counts, the votes, ``base_failed``, ``quality`` and ``kept`` to documents.
+    """The documents without their texts, with counts, votes, ``base_failed``, ``quality``, ``kept``.
 
     ``base_failed`` marks texts under ten words or with over a fifth of their
     words in repeated windows. ``quality`` is the posterior probability from
@@ -198,7 +198,7 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     the shared folder once, as both the estimation and the verdict read them.
     """
     rules = rule_votes()
-    voted = materialise(with_counts(docs).withColumns(rules), "votes")
+    voted = materialise(with_counts(docs).withColumns(rules).drop("text"), "votes")
     model = fit_votes(voted.select(*rules))
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     return voted.withColumn("quality", model.posterior()).withColumns(
