@@ -7,10 +7,14 @@ the operators of this package; the jobs choose parameters and columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, mixing, quality, sharding, simhash
+from postlens.llm import decontaminate, extract, langid, mixing, quality, records, sharding, simhash
+from postlens.runtime import workspace
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +61,36 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return decontaminate.find_items(_documents(spark, data_dir), items)
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold out of ``parts``, from a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from models learned on four folds of five."""
+    docs = _documents(spark, data_dir)
+    languages = langid.fit(docs.where(_fold(5) != 0))
+    return langid.identify(docs, languages).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "fits"
+    )
+
+
+def token_records(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids as binary records and describe what the files hold.
+
+    The tokenizer is read from ``tokenizer_dir``, by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer).read_text()
+    folder = workspace(spark, "records")
+    return records.digests(records.write(_documents(spark, data_dir), folder, definition), folder)
