@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, extract, langid, mixing, quality, records, sharding, simhash
+from postlens.llm import decontaminate, extract, langid, mixing, ppm, quality, records, sharding, simhash
 from postlens.runtime import workspace
 
 
@@ -94,3 +94,12 @@ def token_records(
     definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer).read_text()
     folder = workspace(spark, "records")
     return records.digests(records.write(_documents(spark, data_dir), folder, definition), folder)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, under models learned on six folds of seven."""
+    held_out = _fold(7) == 2
+    texts = _documents(spark, data_dir).select(
+        "doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train")
+    )
+    return ppm.score(texts)
