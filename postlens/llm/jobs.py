@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, extract, langid, mixing, ppm, quality, records, sharding, simhash
+from postlens.llm import decontaminate, extract, langid, mixing, ppm, quality, records, repeats, sharding, simhash
 from postlens.runtime import workspace
 
 
@@ -103,3 +103,10 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train")
     )
     return ppm.score(texts)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    return repeats.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
