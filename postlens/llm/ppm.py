@@ -187,13 +187,15 @@ class Table:
         self.sent = keys[order], values[order]
 
 
-def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of the keys that are there, and the others."""
+def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
+    """The sum of the keys' values and how many are in the table; the others, and their uses."""
+    # Sorted keys are looked up near each other, which memory rewards.
+    keys, uses = np.unique(keys, return_counts=True)
     if not len(table[0]):
-        return np.zeros(0), keys
+        return 0.0, 0, keys, uses
     at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
     known = table[0][at] == keys
-    return table[1][at[known]], keys[~known]
+    return float(table[1][at[known]] @ uses[known]), int(uses[known].sum()), keys[~known], uses[~known]
 
 
 def score(texts: DataFrame, sent: int = SENT) -> DataFrame:
@@ -230,13 +232,13 @@ def score(texts: DataFrame, sent: int = SENT) -> DataFrame:
             for text in batch.column(0):
                 raw = _raw(text.as_py())
                 words = np.array(tokens(raw), np.int64)
-                likely, rare_runs = _find(run_values, runs(raw))
-                known, rare_words = _find(word_values, words)
+                likely, _, *rare_runs = _find(run_values, runs(raw))
+                known, n_known, *rare_words = _find(word_values, words)
                 rare = []
-                for kind, keys in ((RUN, rare_runs), (WORD, rare_words[: 0 if all_words else None])):
-                    for key, uses in zip(*np.unique(keys, return_counts=True), strict=True):
+                for kind, found in ((RUN, rare_runs), (WORD, ((), ()) if all_words else rare_words)):
+                    for key, uses in zip(*found, strict=True):
                         rare.append({"kind": kind, "key": int(key), "uses": int(uses)})
-                rows.append((len(words), len(known), known.sum(), likely.sum(), rare))
+                rows.append((len(words), n_known, known, likely, rare))
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             names = ["n_tokens", "n_known", "words", "runs", "rare"]
             yield pa.record_batch([*batch.columns[1:], *columns], names=[*kept, *names])

@@ -20,9 +20,11 @@ can be read in any order without scanning.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,7 +39,7 @@ POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 BLOCK = 4096
 # Words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 HEADER = "<QI"
 INDEX = "doc_id long, part int, file string, offset long, n_bytes long, n_tokens long, tokens_before long"
 
@@ -101,21 +103,25 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: str):
+        # Spark already runs a task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(self.kind).itemsize
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None, end: int) -> bytes:
-        """The ids of a text and the id ``end``, as bytes; a NULL text is empty."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+    def encode(self, texts: list[str | None], end: int) -> Iterator[bytes]:
+        """The ids of every text and then the id ``end``, as bytes; a NULL text is empty."""
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = list(dict.fromkeys(words))
-        texts = [w.decode("utf-8", "replace") for w in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.width).tobytes()
-        return b"".join(map(self.known.__getitem__, words)) + np.array([end], self.width).tobytes()
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        new = list({word for text in raw for word in text.split() if word not in self.known})
+        words = [w.decode("utf-8", "replace") for w in new]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = array(self.kind, found.ids).tobytes()
+        last = array(self.kind, [end]).tobytes()
+        for text in raw:
+            yield b"".join(map(self.known.__getitem__, text.split())) + last
 
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> DataFrame:
@@ -143,13 +149,13 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> DataFra
                 files.create_dir(base, recursive=True)
                 out = files.open_output_stream(draft)
             rows = []
-            for doc, text in zip(*batch.columns, strict=True):
-                data = encoder.encode(text.as_py(), end)
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc, data in zip(doc_ids, encoder.encode(texts, end), strict=True):
                 length = len(data).to_bytes(8, "little")
                 frame = struct.pack(HEADER, len(data), crc.masked(length)) + data + crc.masked(data).to_bytes(4, "little")
                 out.write(frame)
-                count = len(data) // int(encoder.width[-1])
-                rows.append((doc.as_py(), part, name, offset, len(data), count, before))
+                count = len(data) // encoder.width
+                rows.append((doc, part, name, offset, len(data), count, before))
                 offset, before = offset + len(frame), before + count
             if rows:
                 kinds = (pa.int64(), pa.int32(), pa.string(), *[pa.int64()] * 4)

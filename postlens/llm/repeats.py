@@ -89,31 +89,38 @@ def _spans(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordB
     return pa.record_batch([pa.array(c, pa.int64()) for c in merge(*columns)], names=["id", "start", "stop"])
 
 
-def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of a text of small numbers, and how much each shares with the one before."""
+def suffix_array(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted suffixes of a text, and how many bytes each shares with the one before.
+
+    Suffixes are ranked by their first eight bytes, then by twice as many in
+    each round. What two neighbours share follows from the ranks they had in
+    common. Zero bytes beyond the end of the text may count as shared.
+    """
     size = len(text)
-    ranks, levels, width = text.astype(np.int64) + 1, [], 1
+    words = np.ndarray(size + 1, ">u8", text + bytes(8), 0, (1,)).astype(np.uint64)
+    keys, levels, width = words[:-1], [], 8
     while True:
-        levels.append((width, ranks))
-        after = np.zeros(size, np.int64)
-        after[: size - width] = ranks[width:]
-        pair = ranks * (int(ranks.max()) + 1) + after if width > 1 else ranks * 257 + after
-        order = np.argsort(pair, kind="stable")
-        rises = np.concatenate(([1], (np.diff(pair[order]) != 0).astype(np.int64)))
+        order = np.argsort(keys, kind="stable")
         ranks = np.empty(size, np.int64)
-        ranks[order] = np.cumsum(rises)
-        width *= 2
+        ranks[order] = np.cumsum(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]])))
+        levels.append((width, ranks))
         if ranks[order[-1]] == size or width >= size:
             break
-    shared = np.zeros(size, np.int64)
-    left, right = order[:-1].copy(), order[1:].copy()
+        after = np.zeros(size, np.int64)
+        after[: size - width] = ranks[width:]
+        keys, width = ranks * (size + 1) + after, 2 * width
+    left, right, first = order[:-1].copy(), order[1:].copy(), order[1:]
     for width, ranks in reversed(levels):
         inside = np.maximum(left, right) + width <= size
         same = np.zeros(len(left), bool)
         same[inside] = ranks[left[inside]] == ranks[right[inside]]
         left, right = left + width * same, right + width * same
-        shared[1:] += width * same
-    return order, shared
+    rest = words[left] ^ words[right]
+    for width in (4, 2, 1):
+        same = rest >> np.uint64(64 - 8 * width) == 0
+        right = right + width * same
+        rest = np.where(same, rest << np.uint64(8 * width), rest)
+    return order, np.concatenate(([0], right - first))
 
 
 def repeated(texts: list[bytes], ids: list[int]) -> list[tuple[int, int, int]]:
@@ -128,13 +135,13 @@ def repeated(texts: list[bytes], ids: list[int]) -> list[tuple[int, int, int]]:
     """
     sizes = np.array([len(t) for t in texts])
     begins = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
-    joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
+    joined = b"\xff".join(texts) + b"\xff"
     order, shared = suffix_array(joined)
     owner = np.repeat(np.arange(len(texts)), sizes + 1)[order]
     # A string ends where its text does.
     room = begins[owner] + sizes[owner] - order
     shared[1:] = np.minimum(shared[1:], np.minimum(room[1:], room[:-1]))
-    before = np.where(order == begins[owner], -1, joined[order - 1].astype(np.int64))
+    before = np.where(order == begins[owner], -1, np.frombuffer(joined, np.uint8)[order - 1].astype(np.int64))
     close = shared >= LEAST
     used = np.flatnonzero(close | np.concatenate((close[1:], [False])))
     found = []
@@ -288,6 +295,19 @@ def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     return docs.join(wanted, "id").select("id", "raw", "anchors").mapInArrow(run, schema)
 
 
+def _related(texts: list[bytes]) -> list[bytes]:
+    """The texts that have a window in common with another, or twice."""
+    if not texts:
+        return []
+    sizes = np.array([len(t) for t in texts])
+    windows = _hashes(b"\xff".join(texts), LEAST)
+    owner = np.repeat(np.arange(len(texts)), sizes + 1)
+    room = np.repeat(np.cumsum(sizes + 1) - 1, sizes + 1) - np.arange(len(owner))
+    whole = np.flatnonzero(room[: len(windows)] >= LEAST)
+    _, at, uses = np.unique(windows[whole], return_inverse=True, return_counts=True)
+    return [texts[n] for n in np.unique(owner[whole[uses[at] > 1]])]
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Spans of segments that a segment of an earlier document also has."""
     kept: dict[bytes, tuple[int, int, int]] = {}
@@ -300,16 +320,11 @@ def _compare(table: pa.Table) -> pa.Table:
     sharing: dict[int, list[bytes]] = {}
     for raw, (anchor, _, _) in kept.items():
         sharing.setdefault(anchor, []).append(raw)
-    texts: list[bytes] = []
-    size = 0
-    for group in [*(g for g in sharing.values() if len(g) > 1), []]:
-        if texts and (size > SEGMENT_BYTES or not group):
-            for text, start, stop in repeated(texts, [kept[t][1] for t in texts]):
-                _, doc, at = kept[texts[text]]
-                spans.append((doc, at + start, at + stop))
-            texts, size = [], 0
-        texts.extend(group)
-        size += sum(map(len, group))
+    texts = _related([t for group in sharing.values() if len(group) > 1 for t in group])
+    if texts:
+        for text, start, stop in repeated(texts, [kept[t][1] for t in texts]):
+            _, doc, at = kept[texts[text]]
+            spans.append((doc, at + start, at + stop))
     found = [tuple(np.array(spans, np.int64).T)] if spans else []
     return pa.Table.from_batches([_spans(found)])
 
