@@ -100,7 +100,11 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        self.pending.append(data)
+        around = self.open[-1]
+        if not around.chrome:
+            self.pending.append(data)
+        elif not around.article:
+            around.parts.extend(data.split())
 
     def close(self) -> None:
         # A page may be cut off in the middle of a tag, which is not text.
@@ -119,8 +123,7 @@ class _Page(HTMLParser):
             around = self.open[-1]
             if not around.article:
                 around.parts.append(text)
-            if not around.chrome:
-                self.blocks.append((text, [], not around.article))
+            self.blocks.append((text, [], not around.article))
 
     def _close(self, tag: str, within: frozenset[str] | tuple[str, ...] = ()) -> None:
         """Close the innermost open ``tag`` and all in it, unless one of ``within`` is nearer."""
