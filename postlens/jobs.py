@@ -12,6 +12,7 @@ Default dates sit around the 2023 election day, where the feeds are densest.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -330,6 +331,11 @@ def sentiment_trend(spark: SparkSession, data_dir: str, grain: str = "day") -> D
     return reports.sentiment_trend(_core(spark, data_dir), grain)
 
 
+def verified_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of posts by verified authors, and the Negative share of theirs and of others."""
+    return reports.verified_trend(_core(spark, data_dir))
+
+
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily posts, reposts and likes per sentiment label."""
     return reports.engagement_trend(_core(spark, data_dir))
@@ -492,9 +498,13 @@ def backfill_day_range(
     data_dir: str,
     first_day: dt.date = BACKFILL_FIRST_DAY,
     last_day: dt.date = BACKFILL_LAST_DAY,
+    root: str | None = None,
 ) -> DataFrame:
-    """Backfill a range of archive days into cleaned rows, restartably."""
-    root = runtime.workspace(spark, "backfill")
+    """Backfill a range of archive days into cleaned rows.
+
+    Called again with the same ``root``, it does only the days that are left.
+    """
+    root = root or runtime.workspace(spark, "backfill")
     return backfill.backfill_day_range(
         spark,
         _t(spark, data_dir, "archive_feed"),
@@ -522,19 +532,27 @@ def validate_landed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Streams -------------------------------------------------------------------
+# Streams: called again with the same ``root``, they go on where they stopped. -----
+
+
+def _once(spark: SparkSession, root: str, write: Callable[[], None]) -> None:
+    """Run ``write`` unless an earlier call with the same ``root`` finished it."""
+    done = f"{root}/landed"
+    if not runtime.exists(spark, f"{done}/_SUCCESS"):
+        write()
+        spark.range(1).write.mode("overwrite").parquet(done)
 
 
 def _landed_folder(spark: SparkSession, data_dir: str, root: str) -> str:
     """Land the landed posts as dated folders, the layout streams read."""
     lake_root = f"{root}/lake"
-    lake.write_dated_batches(_t(spark, data_dir, "lake_batches"), lake_root)
+    _once(spark, root, lambda: lake.write_dated_batches(_t(spark, data_dir, "lake_batches"), lake_root))
     return lake_root
 
 
-def stream_clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean, filter and score landed batches as a stream into post files."""
-    root = runtime.workspace(spark, "stream_clean")
+    root = root or runtime.workspace(spark, "stream_clean")
     return incremental.stream_clean_batches(
         spark,
         _landed_folder(spark, data_dir, root),
@@ -544,9 +562,9 @@ def stream_clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running non-stop word counts of cleaned landed text, read as a stream."""
-    root = runtime.workspace(spark, "stream_words")
+    root = root or runtime.workspace(spark, "stream_words")
     return incremental.stream_word_counts(
         spark,
         _landed_folder(spark, data_dir, root),
@@ -556,9 +574,9 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly post counts per sentiment code over landed posts, read as a stream."""
-    root = runtime.workspace(spark, "stream_windows")
+    root = root or runtime.workspace(spark, "stream_windows")
     return incremental.stream_sentiment_windows(
         spark,
         _landed_folder(spark, data_dir, root),
@@ -568,20 +586,21 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_influence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Author influence labels kept current as landed batches stream in."""
-    root = runtime.workspace(spark, "stream_authors")
+    root = root or runtime.workspace(spark, "stream_authors")
     return incremental.stream_author_influence(
         spark, _landed_folder(spark, data_dir, root), f"{root}/authors", f"{root}/checkpoint"
     )
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each daily-feed post id once, read as a stream of collection batches."""
-    root = runtime.workspace(spark, "stream_dedupe")
+    root = root or runtime.workspace(spark, "stream_dedupe")
     feed_root = f"{root}/feed"
     feed = _t(spark, data_dir, "api_feed")
-    feed.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(feed_root)
+    landed = feed.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date")
+    _once(spark, root, lambda: landed.parquet(feed_root))
     return incremental.stream_dedupe_posts(
         spark, feed_root, f"{root}/posts", f"{root}/checkpoint"
     )

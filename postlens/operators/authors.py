@@ -7,6 +7,8 @@ Spark pre-aggregates inside each map task, so one prolific author costs one
 partial row per task rather than a single oversized group. The labels then
 join back to the posts; adaptive execution broadcasts the (one row per author)
 side when it is small and splits a skewed author's partition when it is not.
+It splits only joins whose sides were both dealt for the join, so the join also
+compares a hash of the name, which the labels were not grouped by.
 """
 
 from __future__ import annotations
@@ -42,9 +44,10 @@ def author_influence(posts: DataFrame, min_followers: int = labels.MIN_FOLLOWERS
 
 def join_author_labels(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """Attach ``user_is_influencer`` by exact username; NULL usernames drop out."""
-    return posts.join(authors.select("username", "user_is_influencer"), "username", "inner").select(
-        *posts.columns, "user_is_influencer"
-    )
+    known = authors.select(F.col("username").alias("_author"), "user_is_influencer")
+    name, author = F.col("username"), F.col("_author")
+    same = (name == author) & (F.xxhash64(name) == F.xxhash64(author))
+    return posts.join(known, same).select(*posts.columns, "user_is_influencer")
 
 
 def label_changes(

@@ -30,7 +30,7 @@ from postlens.sources.catalog import ensure_namespace
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1_000
 
 # Node values are broadcast only for graphs with at most this many nodes whose
 # handles total at most this many bytes (each row adds a few dozen more).
@@ -125,7 +125,8 @@ def pagerank(
     Nodes are the endpoints of the edges, plus the ``node`` column of
     ``extra_nodes`` when given (for example every author, mentioning or not).
     Iterates until the total absolute change of the ranks is below
-    ``tolerance``. Returns (handle, rank).
+    ``tolerance``, and raises ``RuntimeError`` if ``max_iterations`` rounds do
+    not get there. Returns (handle, rank).
 
     The edges are materialised once up front: the node list, the out-weights
     and the link shares all read them, and recomputing them would repeat the
@@ -168,6 +169,8 @@ def pagerank(
         dangling_mass = stats["dangling"] or 0.0
         if stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} rounds")
     return ranks.select(F.col("node").alias("handle"), "rank")
 
 
@@ -235,4 +238,6 @@ def connected_components(
         labels = updated.drop("previous")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iterations} rounds")
     return labels.select(F.col("node").alias("handle"), F.col("label").alias("community"))

@@ -36,6 +36,22 @@ def engagement_trend(core: DataFrame) -> DataFrame:
     )
 
 
+def verified_trend(core: DataFrame) -> DataFrame:
+    """Per UTC day: posts, those by verified authors and their share, and both sides' Negative share.
+
+    A side without posts that day has a NULL Negative share.
+    """
+    verified = F.col("user_is_verified") == "Verified"
+    negative = (F.col("tweet_sentiment") == "Negative").cast("double")
+    return core.groupBy(labels.utc_day("date_of_tweet").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(verified).alias("verified_posts"),
+        F.avg(verified.cast("double")).alias("verified_share"),
+        F.avg(F.when(verified, negative)).alias("verified_negative_share"),
+        F.avg(F.when(~verified, negative)).alias("other_negative_share"),
+    )
+
+
 def sentiment_breakdown(
     core: DataFrame,
     by: Sequence[str] = ("user_is_verified", "user_is_influencer", "before_presidential_election"),

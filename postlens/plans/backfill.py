@@ -50,12 +50,13 @@ def backfill_chunk(
     """Land, clean and write the given consecutive days in one job."""
     first, last = min(days), max(days)
     landed = land_archive(archive_feed, first_day=first, last_day=last)
-    lake.write_dated_batches(landed, lake_root)
+    chunk = [{"feed": "backfill", "batch_date": day} for day in days]
+    lake.write_dated_batches(landed, lake_root, batches=chunk)
     batches = lake.read_lake(spark, lake_root).where(
         (F.col("feed") == "backfill") & F.col("batch_date").isin(*days)
     )
     cleaned = clean_posts(batches, lexicon, drop_spam=True).select(*CLEANED_COLUMNS)
-    lake.write_dated_batches(cleaned, output_root)
+    lake.write_dated_batches(cleaned, output_root, batches=chunk)
 
 
 def backfill_day_range(

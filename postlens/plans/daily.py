@@ -34,7 +34,8 @@ def load_daily_batch(
 ) -> None:
     """Land the feed rows collected on ``run_date``, clean them and load the batch."""
     collected = api_feed.where(F.col("batch_date") == F.lit(run_date))
-    lake.write_dated_batches(land_daily(collected), lake_root)
+    batch = {"feed": "daily", "batch_date": run_date - dt.timedelta(days=DAILY_LAG_DAYS)}
+    lake.write_dated_batches(land_daily(collected), lake_root, batches=[batch])
     landed = scan_batch(lake.read_lake(spark, lake_root), run_date, DAILY_LAG_DAYS).where(
         F.col("feed") == "daily"
     )
@@ -42,7 +43,7 @@ def load_daily_batch(
         "tweet_sentiment", F.col("tweet_sentiment").cast("string")
     )
     catalog.replace_batches(
-        cleaned.select(*STORED_COLUMNS, *BATCH_PARTITIONS), batch_table, BATCH_PARTITIONS
+        cleaned.select(*STORED_COLUMNS, *BATCH_PARTITIONS), batch_table, BATCH_PARTITIONS, [batch]
     )
 
 

@@ -12,7 +12,7 @@ three layers without a rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +40,32 @@ def append_or_create(
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
 
 
-def replace_batches(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def _empty_batch(spark: SparkSession, table: str, batch: Mapping[str, object]) -> None:
+    """Overwrite one partition with no rows."""
+    spec = ", ".join(f"{c} = '{v}'" for c, v in batch.items())
+    fields = [f for f in spark.table(table).schema.fields if f.name not in batch]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
+
+
+def replace_batches(
+    df: DataFrame,
+    table: str,
+    partition_by: Sequence[str],
+    batches: Sequence[Mapping[str, object]] = (),
+) -> None:
     """Write rows into ``table`` replacing only the partitions they belong to.
 
     Creates the table, partitioned by ``partition_by``, on the first load.
+    ``batches`` gives the partition values of batches to replace even if
+    ``df`` has no rows for them.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
         return
+    for batch in batches:
+        _empty_batch(spark, table, {c: batch[c] for c in partition_by})
     ordered = df.select(*spark.table(table).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -2,13 +2,13 @@
 
 Writes use dynamic partition overwrite, so writing a batch again replaces
 exactly the (batch_date, feed) folders present in the written rows and leaves
-every other folder untouched. Rerunning a day is therefore idempotent. Writing
-an empty DataFrame replaces nothing.
+every other folder untouched. A rerun names the batches it stands for, so that
+one which has no rows any more is emptied too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +22,22 @@ def write_dated_batches(
     root: str,
     partition_cols: Sequence[str] = LAKE_PARTITIONS,
     compression: str = "gzip",
+    batches: Sequence[Mapping[str, object]] = (),
 ) -> None:
     """Write rows as Parquet folders per partition value, replacing only those folders.
 
+    ``batches`` gives the partition values of batches to replace even if
+    ``df`` has no rows for them.
+
     Rows are rebalanced by the partition columns first: each task writes few
     folders, and adaptive execution splits a hot date across several tasks
     and files instead of giving it to one writer.
     """
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
+    for batch in batches:
+        folder = "/".join(f"{c}={batch[c]}" for c in partition_cols)
+        empty.write.mode("overwrite").option("compression", compression).parquet(f"{root}/{folder}")
     (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")

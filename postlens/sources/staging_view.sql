@@ -2,7 +2,7 @@ WITH author_labels AS (
     SELECT
         username,
         CASE WHEN avg(
-            CASE WHEN number_of_followers > 0 AND number_of_followers > {min_followers}
+            CASE WHEN number_of_followers > {min_followers}
                  THEN CAST(number_of_following AS DOUBLE) / CAST(number_of_followers AS DOUBLE)
                  ELSE 1.0 END
         ) < 1 THEN 'Influencer' ELSE 'Non-influencer' END AS user_is_influencer
@@ -26,5 +26,6 @@ SELECT
     CASE WHEN p.datetime <= timestamp_micros({cutoff_micros}) THEN 'Yes' ELSE 'No' END
         AS before_presidential_election
 FROM {raw} AS p
-JOIN author_labels AS a ON p.username = a.username
+-- The hash lets adaptive execution split a busy author: the labels were not grouped by it.
+JOIN author_labels AS a ON p.username = a.username AND xxhash64(p.username) = xxhash64(a.username)
 WHERE p.datetime IS NOT NULL

@@ -10,9 +10,9 @@ Sinks are exactly-once:
 
 * row streams append to a Parquet file sink, whose commit log lists only
   files of committed micro-batches;
-* aggregations run in update mode and write each micro-batch's changed keys
-  to a folder named by the batch id, replacing it if a batch is replayed. The
-  current table is the newest version of every key.
+* the others write each micro-batch to a folder named by the batch id,
+  replacing it if a batch is replayed: cleaned rows, counts to be added up, or
+  the changed keys of an aggregation, of which the newest version counts.
 
 Author and word statistics span all history, so their state is one row per
 author or word. Hourly sentiment windows keep one row per hour and sign and
@@ -22,7 +22,7 @@ none of them may be dropped as late.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,21 +34,20 @@ from postlens.operators.sizing import broadcast_if_small
 from postlens.plans.cleaning import clean_landed
 from postlens.schemas import API_FEED, CLEANED_COLUMNS, CLEANED_POST, LANDED_POST
 
-DEFAULT_FILES_PER_TRIGGER = 64
-
-
 def read_stream(
     spark: SparkSession,
     root: str,
     schema: StructType = LANDED_POST,
-    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files under ``root``; partition columns come from the layout."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
-    )
+    """Stream the Parquet files under ``root``; partition columns come from the layout.
+
+    Without ``files_per_trigger`` a micro-batch takes every file there is.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(root)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -76,16 +75,26 @@ def append_to_files(
     _run(writer.start())
 
 
-def upsert_by_batch(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an aggregation in update mode; each micro-batch's changes go to their own folder."""
+def write_each_batch(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    mode: str = "append",
+) -> None:
+    """Write every micro-batch to a folder of its own, replaced if the batch is run again.
+
+    ``transform`` gets the micro-batch as an ordinary table, so it may use
+    steps that a stream does not support.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        transform(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     _run(
         df.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
+        .outputMode(mode)
         .trigger(availableNow=True)
         .start()
     )
@@ -94,7 +103,7 @@ def upsert_by_batch(df: DataFrame, path: str, checkpoint: str) -> None:
 def latest_versions(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """The newest row of every key across the per-batch folders of :func:`upsert_by_batch`."""
+    """The newest row of every key across the per-batch folders of :func:`write_each_batch`."""
     values = [f.name for f in schema.fields if f.name not in keys]
     versioned = StructType(schema.fields + [StructField("batch_id", LongType())])
     try:
@@ -112,11 +121,6 @@ def latest_versions(
 # Row streams ---------------------------------------------------------------
 
 
-def clean_stream(landed: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Clean every landed row, drop backfill contact spam, score sentiment."""
-    return clean_landed(landed, lexicon)
-
-
 def stream_clean_batches(
     spark: SparkSession,
     lake_root: str,
@@ -125,11 +129,8 @@ def stream_clean_batches(
     checkpoint: str,
 ) -> DataFrame:
     """Append cleaned, scored rows of every newly landed batch to the post files."""
-    append_to_files(
-        clean_stream(read_stream(spark, lake_root), lexicon),
-        post_path,
-        checkpoint,
-        partition_by=("batch_date", "feed"),
+    write_each_batch(
+        read_stream(spark, lake_root), post_path, checkpoint, lambda batch: clean_landed(batch, lexicon)
     )
     return spark.read.schema(CLEANED_POST).parquet(post_path).select(*CLEANED_COLUMNS)
 
@@ -167,7 +168,7 @@ def stream_word_counts(
     counts = tokens.join(stops, "word", "left_anti").groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    upsert_by_batch(counts, out_path, checkpoint)
+    write_each_batch(counts, out_path, checkpoint, mode="update")
     return latest_versions(spark, out_path, WORD_COUNTS, ["word"])
 
 
@@ -187,26 +188,27 @@ def stream_sentiment_windows(
     out_path: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Hourly post counts per sentiment code by post time; no row is dropped as late."""
-    landed = read_stream(spark, lake_root).where(F.col("datetime").isNotNull())
-    cleaned = landed.select("datetime", text.clean_text("twitter_text").alias("cleaned"))
-    scored = sentiment.with_sentiment_code(cleaned, "cleaned", lexicon)
-    counts = scored.groupBy(
-        F.window("datetime", "1 hour").alias("w"), "tweet_sentiment"
-    ).agg(F.count(F.lit(1)).alias("posts"))
-    upsert_by_batch(
-        counts.select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "tweet_sentiment",
-            "posts",
-        ),
-        out_path,
-        checkpoint,
-    )
-    return latest_versions(
-        spark, out_path, SENTIMENT_WINDOWS, ["window_start", "window_end", "tweet_sentiment"]
-    ).select("window_start", "window_end", "tweet_sentiment", "posts")
+    """Hourly post counts per sentiment code by post time; no row is dropped as late.
+
+    Counts add up, so every micro-batch is counted by itself and the current
+    table is the sum over all of them.
+    """
+    keys = ["window_start", "window_end", "tweet_sentiment"]
+
+    def count(batch: DataFrame) -> DataFrame:
+        dated = batch.where(F.col("datetime").isNotNull())
+        cleaned = dated.select(
+            F.window("datetime", "1 hour").alias("w"), text.clean_text("twitter_text").alias("cleaned")
+        )
+        scored = sentiment.with_sentiment_code(cleaned, "cleaned", lexicon)
+        hours = scored.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tweet_sentiment"
+        )
+        return hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("posts"))
+
+    write_each_batch(read_stream(spark, lake_root), out_path, checkpoint, count)
+    counted = spark.read.schema(SENTIMENT_WINDOWS).parquet(out_path)
+    return counted.groupBy(*keys).agg(F.sum("posts").alias("posts"))
 
 
 AUTHOR_MEANS = StructType().add("username", "string").add("average_influencer_index", "double")
@@ -220,7 +222,7 @@ def stream_author_influence(
     means = landed.groupBy("username").agg(
         F.avg(labels.influencer_index()).alias("average_influencer_index")
     )
-    upsert_by_batch(means, out_path, checkpoint)
+    write_each_batch(means, out_path, checkpoint, mode="update")
     current = latest_versions(spark, out_path, AUTHOR_MEANS, ["username"])
     return current.withColumn(
         "user_is_influencer", labels.influencer_label("average_influencer_index")

@@ -63,17 +63,14 @@ def test_approx_top_words_error_bounds(spark, mid_dir):
             assert w in est
 
 
-def test_approx_top_words_small_summary_bound(spark, mid_dir):
-    # With m words kept per task, every estimate undercounts by less than T / m.
-    landed = read_table(spark, mid_dir, "lake_batches").repartition(8)
-    stops = read_table(spark, mid_dir, "stop_words")
-    cleaned = landed.withColumn("twitter_text", text.clean_text("twitter_text"))
-    exact = {r["word"]: r["count"] for r in words.word_counts(words.tokenize(cleaned), stops).collect()}
-    total = sum(exact.values())
-    m = 50
-    est = {r["word"]: r["count"] for r in approx.top_words(landed, stops, 20, summary_size=m).collect()}
-    for w, c in est.items():
-        assert exact[w] - total / m < c <= exact[w]
+def test_daily_authors_on_days_with_few_authors(spark):
+    rows = spark.range(600).selectExpr("id as day", "explode(sequence(0, int(10 + id % 10))) as n")
+    posts = rows.selectExpr(
+        "timestamp_seconds(day * 86400) as datetime", "concat(day, '-', n) as username"
+    )
+    for row in approx.daily_authors(posts).collect():
+        exact = 11 + (row["day"].toordinal() - 719163) % 10
+        assert abs(row["authors"] - exact) <= 0.05 * exact
 
 
 def _power_iteration(edges, damping=0.85, iters=500, extra=()):

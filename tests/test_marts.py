@@ -160,3 +160,73 @@ def test_sentiment_label_rejects_non_integer_codes(spark):
                 bad.select(labels.sentiment_label("c")).collect()
         finally:
             spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_busy_author_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = [_post(CUT, f"text {i} {i * 7919}", "busy" if i % 5 else f"u{i}") for i in range(20_000)]
+    posts = _posts(spark, rows).repartition(8)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = authors.join_author_labels(posts, authors.author_influence(posts))
+        assert len(joined.collect()) == len(rows)
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+
+
+def test_verified_trend(spark):
+    from postlens.operators import reports
+
+    day, later = CUT, CUT + dt.timedelta(days=1)
+    rows = [
+        _post(day, "a", "amy", True, code="-1"),
+        _post(day, "b", "amy", True, code="1"),
+        _post(day, "c", "bo", None, code="1"),
+        _post(day, "c", "bo", None, code="1"),
+        _post(later, "d", "bo", False, code="-2"),
+        _post(None, "e", "bo", False),
+    ]
+    trend = reports.verified_trend(mart.core_mart(_posts(spark, rows))).orderBy("day").collect()
+    assert [tuple(r) for r in trend] == [
+        (day.date(), 3, 2, 2 / 3, 0.5, 0.0),
+        (later.date(), 1, 0, 0.0, None, 1.0),
+    ]
+
+
+def test_reports_on_hand_made_posts(spark):
+    from postlens.operators import reports
+
+    rows = [
+        _post(CUT, "a", "amy", True, 10000, 100, rts=2, likes=4, code="1"),
+        _post(CUT, "a", "amy", True, 10000, 100, rts=2, likes=4, code="1"),
+        _post(CUT, "b", "bo", False, rts=None, likes=None, code="1"),
+        _post(CUT, "c", "bo", False, rts=1, likes=1, code="0"),
+        _post(None, "d", "bo", False),
+        _post(CUT, "e", None, False),
+    ]
+    core = mart.core_mart(_posts(spark, rows)).cache()
+    day = CUT.date()
+    assert sorted(map(tuple, reports.sentiment_trend(core).collect())) == [(day, "Neutral", 1), (day, "Positive", 2)]
+    assert sorted(map(tuple, reports.engagement_trend(core).collect())) == [
+        (day, "Neutral", 1, 1, 1, 1.0),
+        (day, "Positive", 2, 2, 4, 4.0),
+    ]
+    assert sorted(map(tuple, reports.sentiment_share(core, "user_is_verified").collect())) == [
+        ("Not-Verified", "Neutral", 1, 0.5),
+        ("Not-Verified", "Positive", 1, 0.5),
+        ("Verified", "Positive", 1, 1.0),
+    ]
+    assert sorted(map(tuple, reports.sentiment_breakdown(core, ["user_is_influencer"]).collect())) == [
+        ("Influencer", "Positive", 1, 2, 4),
+        ("Non-influencer", "Neutral", 1, 1, 1),
+        ("Non-influencer", "Positive", 1, None, None),
+    ]

@@ -87,3 +87,42 @@ def test_dedupe_stream_emits_each_id_once(spark, small_dir, scratch):
     feed.where(F.col("batch_date") >= F.lit(SPLIT)).write.mode("append").partitionBy("batch_date").parquet(root)
     out = incremental.stream_dedupe_posts(spark, *args)
     assert out.count() == out.select("id").distinct().count() == feed.select("id").distinct().count()
+
+
+def test_streams_score_with_a_lexicon_too_large_to_embed(spark, small_dir, scratch, monkeypatch):
+    from postlens.functions import sentiment
+
+    lexicon = read_table(spark, small_dir, "polarity_lexicon")
+    landed = read_table(spark, small_dir, "lake_batches")
+    lake.write_dated_batches(landed, f"{scratch}/lake")
+    want = _bag(cleaning.clean_landed(landed, lexicon))
+    monkeypatch.setattr(sentiment, "load_lexicon", lambda *_: None)
+    out = incremental.stream_clean_batches(spark, f"{scratch}/lake", lexicon, f"{scratch}/p", f"{scratch}/c1")
+    assert _bag(out) == want
+    hours = incremental.stream_sentiment_windows(spark, f"{scratch}/lake", lexicon, f"{scratch}/w", f"{scratch}/c2")
+    assert hours.agg(F.sum("posts")).first()[0] == landed.where("datetime is not null").count()
+
+
+def test_stream_job_goes_on_where_it_stopped(spark, small_dir, scratch):
+    from postlens import jobs
+
+    first = _bag(jobs.stream_clean_batches(spark, small_dir, root=scratch))
+    assert _bag(jobs.stream_clean_batches(spark, small_dir, root=scratch)) == first
+
+
+def test_rerun_empties_a_batch(spark, small_dir, scratch):
+    from postlens.runtime import unique_name
+    from postlens.sources import catalog
+
+    landed = read_table(spark, small_dir, "lake_batches").where("feed = 'daily'")
+    lake.write_dated_batches(landed, f"{scratch}/lake")
+    day = landed.agg(F.max("batch_date")).first()[0]
+    others = landed.where(F.col("batch_date") != F.lit(day))
+    batch, none = {"batch_date": day, "feed": "daily"}, landed.limit(0)
+    lake.write_dated_batches(none, f"{scratch}/lake", batches=[batch])
+    assert _bag(lake.read_lake(spark, f"{scratch}/lake")) == _bag(others)
+
+    table = unique_name("batches")
+    catalog.replace_batches(landed, table, ["feed", "batch_date"])
+    catalog.replace_batches(none, table, ["feed", "batch_date"], [batch])
+    assert _bag(spark.table(table).select(*landed.columns)) == _bag(others)
