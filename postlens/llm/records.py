@@ -26,6 +26,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from tokenizers import Tokenizer
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 BLOCK = 4096
-# Words whose ids a task remembers.
+# Words whose ids a worker remembers, about.
 REMEMBERED = 500_000
 HEADER = "<QI"
 INDEX = "doc_id long, part int, file string, offset long, n_bytes long, n_tokens long, tokens_before long"
@@ -124,6 +125,12 @@ class Encoder:
             yield b"".join(map(self.known.__getitem__, text.split())) + last
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer: str) -> Encoder:
+    """The worker's encoder, whose words outlast a task."""
+    return Encoder(tokenizer)
+
+
 def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> DataFrame:
     """Write the documents' token ids as records below ``folder`` and return their index.
 
@@ -141,7 +148,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder, crc, offset, before, out = Encoder(shared.value), Crc32c(), 0, 0, None
+        encoder, crc, offset, before, out = encoder_for(shared.value), Crc32c(), 0, 0, None
         files, base = FileSystem.from_uri(folder)
         name, draft = f"part-{part:05d}.records", f"{base}/draft-{uuid.uuid4().hex}"
         for batch in batches:
