@@ -41,6 +41,11 @@ MASK_DELTA = 0xA282EAD8
 BLOCK = 4096
 # Words whose ids a worker remembers, about.
 REMEMBERED = 500_000
+# Bytes of text whose words are split, and words that are encoded, at a time.
+SPLIT_BYTES = 4 << 20
+JOINED = 20_000
+# Stands between joined words; texts hardly ever have this control character.
+MARK = "\x1f"
 HEADER = "<QI"
 INDEX = "doc_id long, part int, file string, offset long, n_bytes long, n_tokens long, tokens_before long"
 
@@ -109,20 +114,57 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = array(self.kind).itemsize
-        self.known: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
+        small, large = self.tokenizer.encode_batch_fast(["a", "A"], add_special_tokens=False)
+        self.ignores_case = small.ids == large.ids
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None], end: int) -> Iterator[bytes]:
         """The ids of every text and then the id ``end``, as bytes; a NULL text is empty."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        new = list({word for text in raw for word in text.split() if word not in self.known})
-        words = [w.decode("utf-8", "replace") for w in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = array(self.kind, found.ids).tobytes()
         last = array(self.kind, [end]).tobytes()
-        for text in raw:
-            yield b"".join(map(self.known.__getitem__, text.split())) + last
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        if self.ignores_case:  # fewer words to remember
+            raw = [text.lower() for text in raw]
+        for some in _slices(raw):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            split = [text.split() for text in some]
+            new = list(set().union(*split).difference(self.known))
+            for at in range(0, len(new), JOINED):
+                words = new[at : at + JOINED]
+                self.known.update(zip(words, self._ids([w.decode("utf-8", "replace") for w in words]), strict=True))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words)) + last
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of every word. One joined text takes half the time of a text per word."""
+        joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, self.kind)
+        cuts = np.flatnonzero(ids == self.mark)
+        if len(cuts) != len(words) - 1:  # some word holds the mark
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [array(self.kind, f.ids).tobytes() for f in found]
+        data, width = ids.tobytes(), self.width
+        starts, stops = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
+        return [data[a * width : b * width] for a, b in zip(starts, stops, strict=True)]
+
+
+def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``SPLIT_BYTES``."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size > SPLIT_BYTES:
+            yield some
+            some, size = [], 0
+    yield some
+
+
+@lru_cache(maxsize=1)
+def checksums() -> Crc32c:
+    """The worker's checksum tables."""
+    return Crc32c()
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +190,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder, crc, offset, before, out = encoder_for(shared.value), Crc32c(), 0, 0, None
+        encoder, crc, offset, before, out = encoder_for(shared.value), checksums(), 0, 0, None
         files, base = FileSystem.from_uri(folder)
         name, draft = f"part-{part:05d}.records", f"{base}/draft-{uuid.uuid4().hex}"
         for batch in batches:
@@ -192,7 +234,7 @@ def read_at(folder: str, places: Iterable[tuple[str, int]], width: str) -> Itera
     Raises ``ValueError`` if a checksum does not match.
     """
     files, base = FileSystem.from_uri(folder)
-    crc, name, source = Crc32c(), None, None
+    crc, name, source = checksums(), None, None
     for file, offset in places:
         if file != name:
             name, source = file, files.open_input_file(f"{base}/{file}")

@@ -124,6 +124,15 @@ def test_masked_checksums():
         assert crc.masked(data) == ((plain >> 15 | plain << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    encoder = records.Encoder(definition)
+    texts = ["", "One two, TWO one.", "a\x1fb \x1f c", "  don't  12,3\n", "Ünï 漢字 ΑΣ Σ"]
+    for text, data in zip(texts * 2, [*encoder.encode(texts, 1), *encoder.encode(texts, 1)], strict=True):
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(data, "<u2").tolist() == [*whole, 1]
+
+
 def test_records_round_trip(spark, scratch):
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     texts = ["The cat's mat", None, "", "ünï  code 12,5", "The cat's mat", "long " * 3000]
