@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens import runtime
 from postlens.functions import labels, sentiment, text
-from postlens.operators import approx, authors, graph, learn, mart, quality, reports, selection, words
+from postlens.operators import approx, authors, graph, learn, mart, quality, reports, selection, wording, words
 from postlens.plans import backfill, cleaning, daily, landing, state
 from postlens.schemas import (
     CLEANED_COLUMNS,
@@ -715,3 +715,22 @@ def repost_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and day of the post table: posts, mean sentiment and influence."""
     return authors.author_activity(_t(spark, data_dir, "post_store"))
+
+
+def copied_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that several accounts post in the same words."""
+    return wording.copied_messages(_spread(spark, data_dir, "lake_batches"))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of landed posts that the lexicon lacks, and the sentiment around them."""
+    return wording.lexicon_candidates(
+        _spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon")
+    )
+
+
+def selection_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that each search term drops from both feeds, and their sentiment."""
+    return reports.selection_bias(
+        _t(spark, data_dir, "api_feed"), _t(spark, data_dir, "archive_feed"), _t(spark, data_dir, "polarity_lexicon")
+    )

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions import labels, text
+from postlens.functions import labels, sentiment, text
 
 
 def sentiment_trend(core: DataFrame, grain: str = "day") -> DataFrame:
@@ -401,3 +401,47 @@ def repost_velocity(feed: DataFrame) -> DataFrame:
         "retweets_per_day",
         (F.col("last_retweets") - F.col("first_retweets")).cast("double") / days.cast("double"),
     )
+
+
+def _outcome(undated: Column, body: str, other_language: Column, term: str) -> Column:
+    """The first search term a feed record fails, or ``kept``."""
+    def missing(found: Column) -> Column:
+        return ~F.coalesce(found, F.lit(False))
+
+    return (
+        F.when(undated, "undated")
+        .when(missing(text.mentions_topic(body, term)), "off_topic")
+        .when(F.col("is_retweet"), "repost")
+        .when(F.col("is_reply"), "reply")
+        .when(text.has_hashtag_outside_links(body), "hashtag")
+        .when(other_language, "language")
+        .otherwise("kept")
+    )
+
+
+def selection_bias(
+    daily: DataFrame, archive: DataFrame, lexicon: DataFrame, term: str = "inec", lang: str = "en"
+) -> DataFrame:
+    """Posts and their sentiment per feed and search outcome, dropped posts included.
+
+    ``outcome`` is ``kept`` or the first search term that a record fails:
+    ``undated`` (archive only), ``off_topic``, ``repost``, ``reply``,
+    ``hashtag`` or ``language`` (daily feed only). Every record counts once.
+    """
+    no = F.lit(False)
+    other_language = ~F.col("lang").eqNullSafe(F.lit(lang))
+    records = daily.select(
+        F.lit("daily").alias("feed"), _outcome(no, "text", other_language, term).alias("outcome"), "text"
+    ).union(
+        archive.select(
+            F.lit("backfill"), _outcome(F.col("date").isNull(), "rawContent", no, term), "rawContent"
+        )
+    )
+    scored = sentiment.with_sentiment_code(
+        records.withColumn("text", text.clean_text("text")), "text", lexicon, "sign"
+    )
+    counts = scored.groupBy("feed", "outcome").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *(F.count_if(F.col("sign") == code).alias(name) for name, code in (("positive", 1), ("neutral", 0), ("negative", -1))),
+    )
+    return counts.withColumn("negative_share", F.col("negative").cast("double") / F.col("posts"))
