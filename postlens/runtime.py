@@ -78,12 +78,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row work.
 
     A table stored as one large Parquet row group is read by a single task.
-    When the input has fewer partitions than the cluster has cores, rows are
-    redistributed round-robin so regex cleaning and scoring use every core.
-    Large inputs already have more splits than cores and are left untouched,
-    so this never adds a shuffle at scale.
+    When the input would keep less than half of the cluster's cores busy, rows
+    are redistributed round-robin so regex cleaning and scoring use every core.
+    Above that a shuffle of the whole input costs more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
