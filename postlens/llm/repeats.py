@@ -251,14 +251,15 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
 
 
 def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """``anchor, id, start, stop, raw``: the segments at shared anchors.
+    """``anchor, id, start, stop, more, raw``: the segments at shared anchors.
 
-    Of equal segments in a task only the first document's has its text in
-    ``raw``. The others repeat it in full, so they are settled: their ``raw``
-    and ``anchor`` are NULL.
+    Of equal segments in a task only the first document's have their text in
+    ``raw``, once, and ``more`` lists where else that document holds it. Those
+    of later documents repeat it in full, so they are settled: their ``raw``,
+    ``more`` and ``anchor`` are NULL.
     """
     wanted = anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    schema = "anchor long, id long, start long, stop long, raw binary"
+    schema = "anchor long, id long, start long, stop long, more array<long>, raw binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, list[tuple[int, int, int]]] = {}
@@ -268,14 +269,15 @@ def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
             rows, settled = [], []
             for text, places in held.items():
                 anchor, first, start = min(places, key=lambda p: p[1:])
-                rows.append((anchor, first, start, start + len(text), text))
+                more = [at for _, i, at in places if i == first and at != start]
+                rows.append((anchor, first, start, start + len(text), more, text))
                 settled.extend((i, at, at + len(text)) for _, i, at in places if i > first)
             if settled:
                 spans = merge(*np.array(settled, np.int64).T)
-                rows.extend((None, *span, None) for span in zip(*(s.tolist() for s in spans), strict=True))
-            kinds = (*[pa.int64()] * 4, pa.binary())
+                rows.extend((None, *span, None, None) for span in zip(*(s.tolist() for s in spans), strict=True))
+            kinds = (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary())
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            return pa.record_batch(columns, names=["anchor", "id", "start", "stop", "raw"])
+            return pa.record_batch(columns, names=["anchor", "id", "start", "stop", "more", "raw"])
 
         for batch in batches:
             for doc, raw, keys in zip(*batch.columns, strict=True):
@@ -310,21 +312,25 @@ def _related(texts: list[bytes]) -> list[bytes]:
 
 def _compare(table: pa.Table) -> pa.Table:
     """Spans of segments that a segment of an earlier document also has."""
-    kept: dict[bytes, tuple[int, int, int]] = {}
+    # Every text with its anchor, the first document that has it, and all places there.
+    kept: dict[bytes, tuple[int, int, list[int]]] = {}
     spans = []
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("id", "start", "anchor", "raw")), strict=True))
-    for doc, start, anchor, raw in rows:
-        first = kept.setdefault(raw, (anchor, doc, start))
-        if first[1] < doc:
-            spans.append((doc, start, start + len(raw)))
+    rows = sorted(zip(*(table[c].to_pylist() for c in ("id", "start", "anchor", "more", "raw")), strict=True))
+    for doc, start, anchor, more, raw in rows:
+        _, first, places = kept.setdefault(raw, (anchor, doc, []))
+        if first < doc:
+            spans.extend((doc, at, at + len(raw)) for at in (start, *more))
+        else:
+            places.extend((start, *more))
     sharing: dict[int, list[bytes]] = {}
     for raw, (anchor, _, _) in kept.items():
         sharing.setdefault(anchor, []).append(raw)
     texts = _related([t for group in sharing.values() if len(group) > 1 for t in group])
-    if texts:
-        for text, start, stop in repeated(texts, [kept[t][1] for t in texts]):
-            _, doc, at = kept[texts[text]]
-            spans.append((doc, at + start, at + stop))
+    again = repeated(texts, [kept[t][1] for t in texts]) if texts else []
+    if again:
+        for text, start, stop in zip(*(c.tolist() for c in merge(*np.array(again, np.int64).T)), strict=True):
+            _, doc, places = kept[texts[text]]
+            spans.extend((doc, at + start, at + stop) for at in places)
     found = [tuple(np.array(spans, np.int64).T)] if spans else []
     return pa.Table.from_batches([_spans(found)])
 
@@ -334,16 +340,15 @@ def _crowded(segments_: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, raw in zip(*batch.columns, strict=True):
+            for doc, start, more, raw in zip(*batch.columns, strict=True):
                 windows = _hashes(raw.as_py(), LEAST).view(np.int64)
-                starts = np.arange(len(windows)) + start.as_py()
-                yield pa.record_batch(
-                    [pa.array(windows), pa.array(np.full(len(windows), doc.as_py())), pa.array(starts)],
-                    names=["window", "id", "start"],
-                )
+                ids = pa.array(np.full(len(windows), doc.as_py()))
+                for at in (start.as_py(), *more.as_py()):
+                    starts = pa.array(np.arange(len(windows)) + at)
+                    yield pa.record_batch([pa.array(windows), ids, starts], names=["window", "id", "start"])
 
     windows = materialise(
-        segments_.select("id", "start", "raw").mapInArrow(run, "window long, id long, start long"), "windows"
+        segments_.select("id", "start", "more", "raw").mapInArrow(run, "window long, id long, start long"), "windows"
     )
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
     again = windows.join(first, "window").where("id > first")
@@ -364,7 +369,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     counted = open_.join(totals, "anchor")
     weight = totals.where(F.col("n") <= CROWD).agg(F.sum("bytes")).first()[0] or 0
     task = F.pmod(F.xxhash64("anchor"), F.lit(int(weight // SEGMENT_BYTES) + 1)).alias("task")
-    few = counted.where(F.col("n") <= CROWD).select(task, "id", "start", "anchor", "raw")
+    few = counted.where(F.col("n") <= CROWD).select(task, "id", "start", "anchor", "more", "raw")
     compared = few.groupBy("task").applyInArrow(_compare, SPANS)
     settled = found.where(F.col("raw").isNull()).select("id", "start", "stop")
     return settled.union(compared).union(_crowded(counted.where(F.col("n") > CROWD)))

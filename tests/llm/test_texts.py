@@ -46,6 +46,20 @@ def test_repeats_equal_brute_force(spark, crowd, monkeypatch):
     assert all(r["n_removed"] == r["n_bytes"] - len(r["kept"]) for r in rows)
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_every_copy_of_a_passage_goes(spark, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    # Segments are passed on after every document, so none is settled by another one on the way.
+    monkeypatch.setattr(repeats, "SEGMENT_BYTES", 1)
+    rng = random.Random(11)
+    passage, *fill = ("".join(rng.choices("abcdefgh", k=n)) for n in (400, 90, 80, 70, 60, 50))
+    texts = {3: fill[0] + passage, 5: fill[1] + passage + fill[2] + passage + fill[3], 7: passage + fill[4] + passage}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCUMENTS)
+    rows = repeats.remove_repeats(docs).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == _without_repeats([(i, t.encode()) for i, t in texts.items()])
+    assert {r["doc_id"]: r["n_spans"] for r in rows} == {3: 0, 5: 2, 7: 2}
+
+
 def _log10_probability(rows):
     """Prediction by partial matching straight from its definition."""
     order = ppm.ORDER
