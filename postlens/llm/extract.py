@@ -3,7 +3,8 @@
 What a site repeats around its articles (menus, notices, footers) shows up as
 equal element subtrees on many of its pages. Every subtree outside the marked
 article is hashed, the hashes are counted per host over all pages, and subtrees
-that recur on many pages of their host are deleted with all they hold. Regions
+that recur on many pages of their host are deleted with all they hold. Pages
+with the same text count once, so copies of a page are no template. Regions
 that say by their tag, role or class that they are not part of the article are
 left out as well, for pages whose menus or adverts vary.
 
@@ -177,16 +178,24 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return narrow.mapInArrow(run, PARSED)
 
 
-def template_subtrees(parsed: DataFrame, least_pages: int = 5, least_share: float = 0.02) -> DataFrame:
-    """``host, subtree`` of the subtrees on at least so many, and such a share, of a host's pages."""
-    pages = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+def template_subtrees(
+    parsed: DataFrame, least_pages: int = 5, least_share: float = 0.02, enough_pages: int = 50
+) -> DataFrame:
+    """``host, subtree`` of the subtrees on at least so many, and such a share, of a host's pages.
+
+    ``enough_pages`` are enough on a host of any size. Pages of a host with the
+    same ``content`` count once.
+    """
+    distinct = F.count_distinct("content")
+    pages = parsed.groupBy("host").agg(distinct.alias("pages"))
     uses = (
-        parsed.select("host", F.explode("subtrees").alias("subtree"))
+        parsed.select("host", "content", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
-        .agg(F.count(F.lit(1)).alias("uses"))
+        .agg(distinct.alias("uses"))
         .where(F.col("uses") >= least_pages)
     )
-    return uses.join(pages, "host").where(F.col("uses") >= F.col("pages") * least_share).select("host", "subtree")
+    needed = F.least(F.col("pages") * least_share, F.lit(enough_pages))
+    return uses.join(pages, "host").where(F.col("uses") >= needed).select("host", "subtree")
 
 
 def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.02) -> DataFrame:
@@ -198,9 +207,8 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.02)
     their host's template.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1), F.lit(""))
-    parsed = materialise(
-        _parsed(pages).withColumns({"host": F.lower(host), "row": F.monotonically_increasing_id()}), "parsed"
-    )
+    added = {"host": F.lower(host), "content": F.xxhash64("blocks.text"), "row": F.monotonically_increasing_id()}
+    parsed = materialise(_parsed(pages).withColumns(added), "parsed")
     loose = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
     unsettled = parsed.where(loose)
     around = unsettled.select(

@@ -105,6 +105,20 @@ def test_scores_of_an_empty_table(spark):
     assert ppm.score(spark.createDataFrame([], "doc_id long, text string, train boolean")).collect() == []
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<html><head><title>{}</title></head><body><div><p>A story</p><p>told once</p></div></body></html>"
+    pages = [(i, f"http://copies.example/{i}", page.format(i % 2)) for i in range(8)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["text"] for r in extract.main_text(rows).collect()} == {"A story\ntold once"}
+
+
+def test_menus_of_a_part_of_a_large_host_go(spark):
+    menu = "<div><p>Home page</p></div>"
+    pages = [(i, f"http://large.example/{i}", f"{menu if i < 60 else ''}<p>Story {i}</p>") for i in range(4000)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract.main_text(rows).collect()} == {i: f"Story {i}" for i in range(4000)}
+
+
 def test_main_text_without_template(spark):
     menu = "<div><p>Home page</p><p>All topics</p></div>"
     pages = [
