@@ -14,7 +14,8 @@ compared. Neighbouring windows mostly share an anchor and form one segment.
    those outside the first document are marked.
 4. Marked bytes are cut out of the documents.
 
-Documents without an id come last and are not compared with each other.
+Documents without an id come last. They are not compared with each other, nor
+are different texts that share an id.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ ANCHORS = 2_000_000
 SEGMENT_BYTES = 4 << 20
 # Anchors with more segments than this are compared window by window.
 CROWD = 10_000
-SPANS = "id long, start long, stop long"
+SPANS = "id long, row long, start long, stop long"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -84,9 +85,13 @@ def merge(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.nd
     return ids[at], starts[at], (reach - apart)[ends]
 
 
-def _spans(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found, strict=True) if found else ((),) * 3)]
-    return pa.record_batch([pa.array(c, pa.int64()) for c in merge(*columns)], names=["id", "start", "stop"])
+def _merged(found: list[tuple[int, int, int, int]]) -> list[list[int]]:
+    """The columns ``id, row, start, stop`` of spans, joined within each document."""
+    numbers: dict[tuple[int, int], int] = {}
+    places = [(numbers.setdefault((doc, row), len(numbers)), start, stop) for doc, row, start, stop in found]
+    documents, starts, stops = merge(*np.array(places, np.int64).reshape(-1, 3).T)
+    keys = np.array(list(numbers), np.int64).reshape(-1, 2)[documents]
+    return [c.tolist() for c in (*keys.T, starts, stops)]
 
 
 def suffix_array(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -178,14 +183,16 @@ def repeated(texts: list[bytes], ids: list[int]) -> list[tuple[int, int, int]]:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    """``id, row, raw``: ``row`` is a hash of id and text, which tells documents apart that repeat an id."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), raw.alias("raw"))
+    return docs.select(doc.alias("id"), F.xxhash64(doc, raw).alias("row"), raw.alias("raw"))
 
 
 def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
-    """``id, anchor`` for every anchor that occurs in more than one document.
+    """``row, anchor`` for every anchor that occurs in more than one document.
 
-    ``docs`` has ``id`` and ``raw``. A task settles the anchors that its own
+    ``docs`` has ``row`` and ``raw``. A task settles the anchors that its own
     documents share and asks about each of its anchors once, so one that very
     many documents have is asked about once per task. Anchors travel packed,
     in ``groups`` ranges of hashes.
@@ -245,47 +252,47 @@ def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
             twin = np.concatenate((same, [False])) | np.concatenate(([False], same))
             known = [*known, (ids[order][twin], anchors[order][twin])]
         columns = [np.concatenate(c) for c in zip(*known, strict=True)] if known else [np.zeros(0, np.int64)] * 2
-        return pa.table({"id": columns[0], "anchor": columns[1]})
+        return pa.table({"row": columns[0], "anchor": columns[1]})
 
-    return docs.mapInArrow(ask, packed).groupBy("bucket").applyInArrow(answer, "id long, anchor long")
+    asked = docs.select("row", "raw").mapInArrow(ask, packed)
+    return asked.groupBy("bucket").applyInArrow(answer, "row long, anchor long")
 
 
 def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """``anchor, id, start, stop, more, raw``: the segments at shared anchors.
+    """``anchor, id, row, start, stop, more, raw``: the segments at shared anchors.
 
-    Of equal segments in a task only the first document's have their text in
-    ``raw``, once, and ``more`` lists where else that document holds it. Those
-    of later documents repeat it in full, so they are settled: their ``raw``,
+    Of equal segments in a task only those with the smallest id have their text
+    in ``raw``, once, and ``more`` lists where else that id has it. Those of
+    later documents repeat it in full, so they are settled: their ``raw``,
     ``more`` and ``anchor`` are NULL.
     """
-    wanted = anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    schema = "anchor long, id long, start long, stop long, more array<long>, raw binary"
+    wanted = anchors.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    schema = f"anchor long, {SPANS}, more array<struct<row: long, start: long>>, raw binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, list[tuple[int, int, int]]] = {}
+        held: dict[bytes, list[tuple[int, int, int, int]]] = {}
         size = 0
 
         def flush() -> pa.RecordBatch:
             rows, settled = [], []
             for text, places in held.items():
-                anchor, first, start = min(places, key=lambda p: p[1:])
-                more = [at for _, i, at in places if i == first and at != start]
-                rows.append((anchor, first, start, start + len(text), more, text))
-                settled.extend((i, at, at + len(text)) for _, i, at in places if i > first)
-            if settled:
-                spans = merge(*np.array(settled, np.int64).T)
-                rows.extend((None, *span, None, None) for span in zip(*(s.tolist() for s in spans), strict=True))
-            kinds = (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary())
+                anchor, first, row, start = min(places, key=lambda p: p[1:])
+                more = [p[2:] for p in places if p[1] == first and p[2:] != (row, start)]
+                rows.append((anchor, first, row, start, start + len(text), more, text))
+                settled.extend((i, r, at, at + len(text)) for _, i, r, at in places if i > first)
+            rows.extend((None, *span, None, None) for span in zip(*_merged(settled), strict=True))
+            place = pa.struct([("row", pa.int64()), ("start", pa.int64())])
+            kinds = (*[pa.int64()] * 5, pa.list_(place), pa.binary())
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            return pa.record_batch(columns, names=["anchor", "id", "start", "stop", "more", "raw"])
+            return pa.record_batch(columns, names=["anchor", "id", "row", "start", "stop", "more", "raw"])
 
         for batch in batches:
-            for doc, raw, keys in zip(*batch.columns, strict=True):
-                doc, raw = doc.as_py(), raw.as_py()
+            for doc, row, raw, keys in zip(*batch.columns, strict=True):
+                doc, row, raw = doc.as_py(), row.as_py(), raw.as_py()
                 found, starts, stops = segments(raw)
                 at = np.flatnonzero(np.isin(found, keys.values.to_numpy()))
                 for anchor, start, stop in zip(found[at].tolist(), starts[at].tolist(), stops[at].tolist(), strict=True):
-                    held.setdefault(raw[start:stop], []).append((anchor, doc, start))
+                    held.setdefault(raw[start:stop], []).append((anchor, doc, row, start))
                     size += stop - start
                 if size > 4 * SEGMENT_BYTES:
                     yield flush()
@@ -294,7 +301,7 @@ def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.join(wanted, "id").select("id", "raw", "anchors").mapInArrow(run, schema)
+    return docs.join(wanted, "row").select("id", "row", "raw", "anchors").mapInArrow(run, schema)
 
 
 def _related(texts: list[bytes]) -> list[bytes]:
@@ -312,16 +319,17 @@ def _related(texts: list[bytes]) -> list[bytes]:
 
 def _compare(table: pa.Table) -> pa.Table:
     """Spans of segments that a segment of an earlier document also has."""
-    # Every text with its anchor, the first document that has it, and all places there.
-    kept: dict[bytes, tuple[int, int, list[int]]] = {}
+    # Every text with its anchor, the smallest id that has it, and all places there.
+    kept: dict[bytes, tuple[int, int, list[tuple[int, int]]]] = {}
     spans = []
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("id", "start", "anchor", "more", "raw")), strict=True))
-    for doc, start, anchor, more, raw in rows:
+    rows = zip(*(table[c].to_pylist() for c in ("id", "row", "start", "anchor", "more", "raw")), strict=True)
+    for doc, row, start, anchor, more, raw in sorted(rows, key=lambda r: r[:4]):
+        here = [(row, start), *((m["row"], m["start"]) for m in more)]
         _, first, places = kept.setdefault(raw, (anchor, doc, []))
         if first < doc:
-            spans.extend((doc, at, at + len(raw)) for at in (start, *more))
+            spans.extend((doc, r, at, at + len(raw)) for r, at in here)
         else:
-            places.extend((start, *more))
+            places.extend(here)
     sharing: dict[int, list[bytes]] = {}
     for raw, (anchor, _, _) in kept.items():
         sharing.setdefault(anchor, []).append(raw)
@@ -330,9 +338,8 @@ def _compare(table: pa.Table) -> pa.Table:
     if again:
         for text, start, stop in zip(*(c.tolist() for c in merge(*np.array(again, np.int64).T)), strict=True):
             _, doc, places = kept[texts[text]]
-            spans.extend((doc, at + start, at + stop) for at in places)
-    found = [tuple(np.array(spans, np.int64).T)] if spans else []
-    return pa.Table.from_batches([_spans(found)])
+            spans.extend((doc, row, at + start, at + stop) for row, at in places)
+    return pa.table([pa.array(c, pa.int64()) for c in _merged(spans)], names=["id", "row", "start", "stop"])
 
 
 def _crowded(segments_: DataFrame) -> DataFrame:
@@ -340,25 +347,26 @@ def _crowded(segments_: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, more, raw in zip(*batch.columns, strict=True):
+            for doc, row, start, more, raw in zip(*batch.columns, strict=True):
                 windows = _hashes(raw.as_py(), LEAST).view(np.int64)
-                ids = pa.array(np.full(len(windows), doc.as_py()))
-                for at in (start.as_py(), *more.as_py()):
-                    starts = pa.array(np.arange(len(windows)) + at)
-                    yield pa.record_batch([pa.array(windows), ids, starts], names=["window", "id", "start"])
+                places = [(row.as_py(), start.as_py()), *((m["row"], m["start"]) for m in more.as_py())]
+                for r, at in places:
+                    columns = windows, np.full(len(windows), doc.as_py()), np.full(len(windows), r), np.arange(len(windows)) + at
+                    yield pa.record_batch([pa.array(c) for c in columns], names=["window", "id", "row", "start"])
 
     windows = materialise(
-        segments_.select("id", "start", "more", "raw").mapInArrow(run, "window long, id long, start long"), "windows"
+        segments_.select("id", "row", "start", "more", "raw").mapInArrow(run, "window long, id long, row long, start long"),
+        "windows",
     )
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
     again = windows.join(first, "window").where("id > first")
-    return again.select("id", "start", (F.col("start") + LEAST).alias("stop"))
+    return again.select("id", "row", "start", (F.col("start") + LEAST).alias("stop"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``id, start, stop``: bytes in a window that also starts in a document with a smaller id.
+    """``id, row, start, stop``: bytes in a window that also starts in a document with a smaller id.
 
-    ``docs`` has ``id`` and ``raw``. Spans may overlap.
+    ``docs`` has ``id``, ``row`` and ``raw``. Spans may overlap.
     """
     size = docs.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
     anchors = materialise(shared_anchors(docs, int(size // (16 * ANCHORS)) + 1), "anchors")
@@ -369,9 +377,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     counted = open_.join(totals, "anchor")
     weight = totals.where(F.col("n") <= CROWD).agg(F.sum("bytes")).first()[0] or 0
     task = F.pmod(F.xxhash64("anchor"), F.lit(int(weight // SEGMENT_BYTES) + 1)).alias("task")
-    few = counted.where(F.col("n") <= CROWD).select(task, "id", "start", "anchor", "more", "raw")
+    few = counted.where(F.col("n") <= CROWD).select(task, "id", "row", "start", "anchor", "more", "raw")
     compared = few.groupBy("task").applyInArrow(_compare, SPANS)
-    settled = found.where(F.col("raw").isNull()).select("id", "start", "stop")
+    settled = found.where(F.col("raw").isNull()).select("id", "row", "start", "stop")
     return settled.union(compared).union(_crowded(counted.where(F.col("n") > CROWD)))
 
 
@@ -382,7 +390,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     maximal runs removed. A NULL text is empty.
     """
     raw = _documents(docs)
-    spans = repeated_spans(raw).groupBy("id").agg(
+    spans = repeated_spans(raw).groupBy("id", "row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
     )
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -400,4 +408,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return raw.join(materialise(spans, "spans"), "id", "left").select("id", "raw", "starts", "stops").mapInArrow(run, schema)
+    marked = raw.join(materialise(spans, "spans"), ["id", "row"], "left")
+    return marked.select("id", "raw", "starts", "stops").mapInArrow(run, schema)

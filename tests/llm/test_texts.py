@@ -60,6 +60,18 @@ def test_every_copy_of_a_passage_goes(spark, crowd, monkeypatch):
     assert {r["doc_id"]: r["n_spans"] for r in rows} == {3: 0, 5: 2, 7: 2}
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_documents_that_share_an_id_are_cut_apart(spark, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    rng = random.Random(12)
+    passage, *own = ("".join(rng.choices("abcdefgh", k=n)) for n in (100, 300, 300, 300, 300, 300))
+    rows = [(1, passage), (2, passage + own[0]), (2, own[1]), (None, own[2] + passage), (None, own[3]), (None, own[3] + own[4])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], DOCUMENTS)
+    got = [(r["doc_id"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect()]
+    want = [(1, passage), (2, own[0]), (2, own[1]), (None, own[2]), (None, own[3]), (None, own[3] + own[4])]
+    assert Counter(got) == Counter(want)
+
+
 def _log10_probability(rows):
     """Prediction by partial matching straight from its definition."""
     order = ppm.ORDER
