@@ -97,8 +97,11 @@ def token_records(
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is, under models learned on six folds of seven."""
-    held_out = _fold(7) == 2
+    """How likely every document is, under models learned on six folds of seven.
+
+    Documents without an id are in a fold that is learned from.
+    """
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
     texts = _documents(spark, data_dir).select(
         "doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train")
     )

@@ -84,7 +84,7 @@ class _Tally:
 def gather(texts: DataFrame) -> DataFrame:
     """``kind, key, uses, train``: how often every run and word occurs, in all and in training.
 
-    ``texts`` has ``text`` and the boolean ``train``.
+    ``texts`` has ``text`` and the boolean ``train``, where NULL counts as false.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,8 @@ def gather(texts: DataFrame) -> DataFrame:
         for tally in tallies:
             yield from tally.rows(0)
 
-    found = texts.select("text", "train").mapInArrow(run, "kind int, key long, uses long, train long")
+    train = F.coalesce("train", F.lit(False)).alias("train")
+    found = texts.select("text", train).mapInArrow(run, "kind int, key long, uses long, train long")
     return found.groupBy("kind", "key").agg(F.sum("uses").alias("uses"), F.sum("train").alias("train"))
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlens.llm import extract, langid, ppm, records, repeats
+from postlens.llm import extract, jobs, langid, ppm, records, repeats
 
 DOCUMENTS = "doc_id long, text string, n_spans string"
 
@@ -117,6 +117,17 @@ def test_scores_of_an_empty_table(spark):
     assert ppm.score(spark.createDataFrame([], "doc_id long, text string, train boolean")).collect() == []
 
 
+def test_scores_with_a_missing_id(spark, tmp_path):
+    rows = [(i, f"text number {i}") for i in range(30)] + [(None, "text without an id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in jobs.text_scores(spark, str(tmp_path)).collect()}
+    assert len(got) == 31 and got[None]["held_out"] is False
+    # Its words were learned: four and the end of the text.
+    assert got[None]["n_known"] == got[None]["n_tokens"] == 5
+    unknown = spark.createDataFrame([("a b", True), ("c", None)], "text string, train boolean")
+    assert {r["train_tokens"] for r in ppm.score(unknown).collect()} == {3}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<html><head><title>{}</title></head><body><div><p>A story</p><p>told once</p></div></body></html>"
     pages = [(i, f"http://copies.example/{i}", page.format(i % 2)) for i in range(8)]
