@@ -1,8 +1,9 @@
 """Find training documents that hold benchmark items, also edited ones.
 
-Every item is cut into five-word seeds. Seeds of common words would meet half
-the corpus, so the words of the items are counted over all documents and only
-seeds that are unlikely to turn up by chance are kept. Documents are searched
+Every item is cut into seeds of three to five words. Seeds of common words would
+meet half the corpus, so the words of the items are counted over all documents
+and only seeds that are unlikely to turn up by chance are kept. Short ones find
+copies in which no five words in a row are left. Documents are searched
 for the seeds, and around every hit a Smith-Waterman alignment scores how much
 of the item the passage holds, through inserted, dropped and replaced words.
 
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
+SHORT_SEEDS = (3, 4)
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Items are sent out in blocks of about this many bytes of text.
 BLOCK_BYTES = 16 << 20
 # Seeds expected fewer times than this in the whole corpus count as rare.
 CHANCE = 0.01
-# An item keeps at least this many of its seeds, the rarest.
+# An item keeps at least this many of its longest seeds, the rarest.
 LEAST_SEEDS = 4
 
 
@@ -59,7 +61,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 class Items:
     """Benchmark items with the word numbers and seeds that documents are searched for.
 
-    Items with fewer words than a seed cannot be told from chance and match
+    Items with fewer words than the longest seeds cannot be told from chance and match
     nothing.
     """
 
@@ -74,10 +76,10 @@ class Items:
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
 
-    def grams(self, numbers: np.ndarray) -> np.ndarray:
-        """A hash of the seed-sized run of words at every position."""
-        out = np.zeros(max(len(numbers) - SEED_WORDS + 1, 0), np.uint64)
-        for i in range(SEED_WORDS):
+    def grams(self, numbers: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the ``length`` words from every position."""
+        out = np.zeros(max(len(numbers) - length + 1, 0), np.uint64)
+        for i in range(length):
             word = numbers[i : i + len(out)].astype(np.uint64) + np.uint64(2)
             out = (out ^ word) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
@@ -88,14 +90,15 @@ class Items:
         rarity = np.log((counts + 1) / (total + 1))
         seeds, items, places = [], [], []
         for n, words in enumerate(self.words):
-            grams = self.grams(words)
-            expected = np.convolve(rarity[words], np.ones(SEED_WORDS), "valid") + np.log(total + 1)
-            kept = expected < np.log(CHANCE)
-            kept[np.argsort(expected, kind="stable")[:LEAST_SEEDS]] = True
-            at = np.flatnonzero(kept)
-            seeds.append(grams[at])
-            places.append(at)
-            items.append(np.full(len(at), n))
+            for length in (*SHORT_SEEDS, SEED_WORDS):
+                expected = np.convolve(rarity[words], np.ones(length), "valid") + np.log(total + 1)
+                kept = expected < np.log(CHANCE)
+                if length == SEED_WORDS:
+                    kept[np.argsort(expected, kind="stable")[:LEAST_SEEDS]] = True
+                at = np.flatnonzero(kept)
+                seeds.append(self.grams(words, length)[at])
+                places.append(at)
+                items.append(np.full(len(at), n))
         if seeds:
             order = np.argsort(np.concatenate(seeds), kind="stable")
             self.seeds = np.concatenate(seeds)[order]
@@ -108,15 +111,16 @@ class Items:
         One entry per item, its best passage.
         """
         numbers = self.numbers(split(text))
-        grams = self.grams(numbers)
-        low = np.searchsorted(self.seeds, grams, "left")
-        hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == grams) if len(self.seeds) else []
         starts: dict[int, set[int]] = {}
-        for at in hit:
-            k = low[at]
-            while k < len(self.seeds) and self.seeds[k] == grams[at]:
-                starts.setdefault(int(self.items[k]), set()).add(int(at - self.places[k]))
-                k += 1
+        for length in (*SHORT_SEEDS, SEED_WORDS):
+            grams = self.grams(numbers, length)
+            low = np.searchsorted(self.seeds, grams, "left")
+            hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == grams) if len(self.seeds) else []
+            for at in hit:
+                k = low[at]
+                while k < len(self.seeds) and self.seeds[k] == grams[at]:
+                    starts.setdefault(int(self.items[k]), set()).add(int(at - self.places[k]))
+                    k += 1
         found = []
         for n, begins in starts.items():
             item, best, reach = self.words[n], (0.0, 0, 0), -1

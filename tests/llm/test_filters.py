@@ -117,6 +117,17 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     assert decontaminate.without_items(docs, bench).count() == len(texts) - 2
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_items_without_five_words_in_a_row_are_found(spark, every):
+    rng = random.Random(6)
+    item = [f"term{n}" for n in range(40)]
+    edited = ["changed" if n % every == every - 1 else w for n, w in enumerate(item)]
+    docs = _docs(spark, [_prose(rng, 300), _prose(rng) + " " + " ".join(edited) + " " + _prose(rng)])
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, bench).collect()] == [(1, 1)]
+    assert [r["doc_id"] for r in decontaminate.without_items(docs, bench).collect()] == [None]
+
+
 def test_mix_meets_quotas_and_repeats_at_most_twice(spark):
     rng = random.Random(5)
     docs = _docs(spark, [_prose(rng, rng.randrange(1, 90)) for _ in range(400)], ["a", "b", None, "a", "c"])
