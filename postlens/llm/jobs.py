@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, extract, langid, mixing, ppm, quality, records, repeats, sharding, simhash
+from postlens.llm import decontaminate, extract, langid, mixing, ppm, quality, records, repeats, secrets, sharding, simhash
 from postlens.runtime import workspace
 
 
@@ -113,3 +113,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest of those of known form, and all of them."""
+    found = secrets.find(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    known = [kind.name for kind in secrets.KNOWN]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name in known
+    ]
+    digest = F.sha2(secrets.listed(F.col("secrets"), lambda s: s["kind"].isin(known)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
