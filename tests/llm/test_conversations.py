@@ -98,7 +98,7 @@ def test_turn_numbers_with_gaps_and_none(spark):
     assert {r["conv_id"]: r["gaps"] for r in report.collect()} == {1: 3, 2: 0}
 
 
-@pytest.mark.parametrize("rules", [[], ["ua", "ua", "", "xU"]])
+@pytest.mark.parametrize("rules", [[], ["ua", "ua".replace("u", chr(conversations.FIRST_RULE)), "xU"]])
 def test_grammar_does_not_change_the_edits(rules):
     symbols = "suaUaxuauauaoxUA"
     short = symbols
