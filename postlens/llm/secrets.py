@@ -28,7 +28,7 @@ _PIECE = "(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]{0,4}+"
 ALLOWED = (
     r"[0-9+/_=-]+",  # numbers, dates and rules
     rf"{_PIECE}(?:[-_/+=]++{_PIECE})*+",  # words and short numbers between separators, as in paths
-    r"(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,4}",  # names in camel case
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++[0-9]{0,4}",  # names in camel case
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # UUIDs name things, they do not open them
     r"(?i).*(?:example|placeholder|changeme|xxxx|0123456789|abcdefgh).*",
 )
