@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postlens.operators.graph import connected_components
+from postlens.operators.sizing import broadcast_if_small
 from postlens.runtime import materialise
 
 BITS = 64
@@ -135,15 +136,20 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         raise ValueError("distance must be 0 to 3 bits")
     if distance == 0:
         return prints.select(F.col("simhash").alias("src"), F.col("simhash").alias("dst")).limit(0)
-    keyed = prints.select("simhash", F.explode(_variants(F.col("simhash"), distance)).alias("key"))
-    shared = materialise(
-        keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1"), "variants"
-    )
-    members = materialise(keyed.join(shared, "key"), "sharing")
+    # Keys are hashed to half their size: should two collide, comparing in full tells them apart.
+    variants = F.transform(_variants(F.col("simhash"), distance), lambda key: F.xxhash64(key["bit"], key["rest"]))
+    keyed = prints.select("simhash", F.explode(variants).alias("key"))
+    # Most shared keys have two holders, the least and the greatest. Only the others need their rows again.
+    holders = [F.count(F.lit(1)).alias("sharing"), F.min("simhash").alias("src"), F.max("simhash").alias("dst")]
+    shared = materialise(keyed.groupBy("key").agg(*holders).where("sharing > 1"), "variants")
+    more = materialise(shared.where("sharing > 2").select("key", "sharing"), "shared_by_more")
+    members = materialise(keyed.join(broadcast_if_small(more), "key"), "sharing")
     few = members.where(F.col("sharing") <= PAIRED)
     src, dst = (few.select("key", F.col("simhash").alias(c)) for c in ("src", "dst"))
     apart = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    pairs = src.join(dst, "key").where((F.col("src") < F.col("dst")) & (apart <= distance))
+    both = shared.where("sharing = 2").select("src", "dst")
+    met = both.union(src.join(dst, "key").where("src < dst").select("src", "dst"))
+    pairs = met.where(apart <= distance)
     crowd = members.where(F.col("sharing") > PAIRED).select("simhash").distinct()
     meeting = crowd.select("simhash", F.explode(_meetings(F.col("simhash"), distance)).alias("key"))
     stars = (
@@ -153,7 +159,7 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         .select("src", F.explode("all").alias("dst"))
         .where("src <> dst")
     )
-    return pairs.select("src", "dst").union(stars).distinct()
+    return pairs.union(stars).distinct()
 
 
 def _heads(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
