@@ -12,17 +12,20 @@ Default dates sit around the 2023 election day, where the feeds are densest.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens import runtime
 from postlens.functions import labels, sentiment, text
-from postlens.operators import approx, authors, graph, learn, mart, quality, reports, selection, wording, words
-from postlens.plans import backfill, cleaning, daily, landing, state
+from postlens.operators import approx, authors, camps, graph, learn, mart, periods, quality, reports, selection, wording, words
+from postlens.operators.sizing import broadcast_if_small
+from postlens.plans import backfill, cleaning, daily, landing, mart_changes, rescoring, search_feeds, state
 from postlens.schemas import (
     CLEANED_COLUMNS,
+    CLEANED_POST,
     LANDED_COLUMNS,
     STORED_COLUMNS,
     STORED_POST,
@@ -362,6 +365,13 @@ def influencer_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("user_is_influencer", "tweet_sentiment", "posts", "authors", "share")
 
 
+def event_sentiment(
+    spark: SparkSession, data_dir: str, events: Sequence[periods.Period] = periods.ELECTION_EVENTS
+) -> DataFrame:
+    """Sentiment during each event, and in the equally long time before it."""
+    return periods.event_sentiment(_core(spark, data_dir), events)
+
+
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed batch and feed, rows, distinct rows and exact repeats."""
     return reports.repeated_rows(_t(spark, data_dir, "lake_batches"))
@@ -416,38 +426,42 @@ def _batch_namespace(spark: SparkSession, prefix: str) -> str:
     return namespace
 
 
+def _load_batch(cleaned: DataFrame, table: str | None, feed: str, batch_date: dt.date) -> DataFrame:
+    """Load one batch into the post table, in place of its earlier rows; read it back."""
+    spark = cleaned.sparkSession
+    table = table or f"{_batch_namespace(spark, f'postlens_{feed}')}.posts"
+    batch = {"feed": feed, "batch_date": batch_date}
+    catalog.replace_batches(cleaned, table, daily.BATCH_PARTITIONS, [batch])
+    loaded = (F.col("feed") == feed) & (F.col("batch_date") == F.lit(batch_date))
+    return spark.table(table).where(loaded).select(*CLEANED_COLUMNS)
+
+
 def clean_daily_batch(
-    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, table: str | None = None
 ) -> DataFrame:
-    """Clean and score yesterday's daily batch and load it into the post table."""
+    """Clean and score yesterday's daily batch and load it into the post table.
+
+    ``table`` names the post table, by default a new one. A rerun for the same
+    date replaces that batch, even if it has no rows any more.
+    """
     cleaned = cleaning.clean_daily_batch(
         _t(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon"), run_date
     )
-    table = f"{_batch_namespace(spark, 'postlens_daily')}.posts"
-    catalog.replace_batches(cleaned, table, daily.BATCH_PARTITIONS)
-    batch_date = run_date - dt.timedelta(days=cleaning.DAILY_LAG_DAYS)
-    return (
-        spark.table(table)
-        .where((F.col("feed") == "daily") & (F.col("batch_date") == F.lit(batch_date)))
-        .select(*CLEANED_COLUMNS)
-    )
+    return _load_batch(cleaned, table, "daily", run_date - dt.timedelta(days=cleaning.DAILY_LAG_DAYS))
 
 
 def clean_backfill_batch(
-    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, table: str | None = None
 ) -> DataFrame:
-    """Clean, filter and score the backfill batch of three days ago; load it."""
+    """Clean, filter and score the backfill batch of three days ago; load it.
+
+    ``table`` names the post table, by default a new one. A rerun for the same
+    date replaces that batch, even if it has no rows any more.
+    """
     cleaned = cleaning.clean_backfill_batch(
         _t(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon"), run_date
     )
-    table = f"{_batch_namespace(spark, 'postlens_backfill')}.posts"
-    catalog.replace_batches(cleaned, table, daily.BATCH_PARTITIONS)
-    batch_date = run_date - dt.timedelta(days=cleaning.BACKFILL_LAG_DAYS)
-    return (
-        spark.table(table)
-        .where((F.col("feed") == "backfill") & (F.col("batch_date") == F.lit(batch_date)))
-        .select(*CLEANED_COLUMNS)
-    )
+    return _load_batch(cleaned, table, "backfill", run_date - dt.timedelta(days=cleaning.BACKFILL_LAG_DAYS))
 
 
 def land_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,6 +507,48 @@ def mart_from_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.core_mart(posts)
 
 
+def mart_from_search_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land, clean and load both search feeds batch by batch; return the core mart over all of them.
+
+    ``root`` keeps the lake, the post table and the progress. Called again with
+    it, the job does only batches that no earlier call finished.
+    """
+    root = root or runtime.workspace(spark, "search_feeds")
+    namespace = runtime.name_for("postlens_feeds", root)
+    catalog.ensure_namespace(spark, namespace, runtime.workspace(spark, namespace))
+    return search_feeds.update_mart(
+        spark,
+        _t(spark, data_dir, "api_feed"),
+        _t(spark, data_dir, "archive_feed"),
+        _t(spark, data_dir, "polarity_lexicon"),
+        root,
+        namespace,
+    )
+
+
+def rescore_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored post with the code of the current lexicon beside its previous one.
+
+    The raw, staging and core views over the post table show the new codes.
+    """
+    namespace = _batch_namespace(spark, "postlens_history")
+    return rescoring.replace_history(
+        _t(spark, data_dir, "post_store"), _t(spark, data_dir, "polarity_lexicon"), namespace
+    )
+
+
+def core_mart_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows that each landed batch date adds to and removes from the core mart.
+
+    ``root`` keeps the state. Called again with it, the job returns only what
+    newer batch dates change.
+    """
+    root = root or runtime.workspace(spark, "mart_changes")
+    return mart_changes.update_mart(
+        _t(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon"), root
+    )
+
+
 def backfill_day_range(
     spark: SparkSession,
     data_dir: str,
@@ -535,29 +591,30 @@ def validate_landed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams: called again with the same ``root``, they go on where they stopped. -----
 
 
-def _once(spark: SparkSession, root: str, write: Callable[[], None]) -> None:
-    """Run ``write`` unless an earlier call with the same ``root`` finished it."""
-    done = f"{root}/landed"
-    if not runtime.exists(spark, f"{done}/_SUCCESS"):
-        write()
-        spark.range(1).write.mode("overwrite").parquet(done)
+def _land_new(batches: DataFrame, folder: str, *partitions: str) -> str:
+    """Land the batches that ``folder`` does not have yet, in the layout that streams read."""
+    spark = batches.sparkSession
+    landed = runtime.read_or_empty(spark, folder, batches.schema).select(*partitions).distinct()
+    new = batches.join(broadcast_if_small(landed), list(partitions), "left_anti")
+    lake.write_dated_batches(new.select(*batches.columns), folder, partitions)
+    return folder
 
 
 def _landed_folder(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Land the landed posts as dated folders, the layout streams read."""
-    lake_root = f"{root}/lake"
-    _once(spark, root, lambda: lake.write_dated_batches(_t(spark, data_dir, "lake_batches"), lake_root))
-    return lake_root
+    return _land_new(_t(spark, data_dir, "lake_batches"), f"{root}/lake", *lake.LAKE_PARTITIONS)
 
 
 def stream_clean_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clean, filter and score landed batches as a stream into post files."""
+    """Clean, filter and score landed batches as a stream into a catalog post table kept under ``root``."""
     root = root or runtime.workspace(spark, "stream_clean")
+    table = f"{_batch_namespace(spark, 'postlens_stream')}.posts"
+    schema = StructType([*CLEANED_POST.fields, StructField("micro_batch", LongType())])
+    catalog.open_table(spark, table, f"{root}/posts", schema, ["micro_batch"])
     return incremental.stream_clean_batches(
         spark,
         _landed_folder(spark, data_dir, root),
         _t(spark, data_dir, "polarity_lexicon"),
-        f"{root}/posts",
+        table,
         f"{root}/checkpoint",
     )
 
@@ -597,10 +654,7 @@ def stream_author_influence(spark: SparkSession, data_dir: str, root: str | None
 def stream_dedupe_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each daily-feed post id once, read as a stream of collection batches."""
     root = root or runtime.workspace(spark, "stream_dedupe")
-    feed_root = f"{root}/feed"
-    feed = _t(spark, data_dir, "api_feed")
-    landed = feed.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date")
-    _once(spark, root, lambda: landed.parquet(feed_root))
+    feed_root = _land_new(_t(spark, data_dir, "api_feed"), f"{root}/feed", "batch_date")
     return incremental.stream_dedupe_posts(
         spark, feed_root, f"{root}/posts", f"{root}/checkpoint"
     )
@@ -640,6 +694,13 @@ def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(graph.undirected_nodes(landed, edges), edges)
 
 
+def opinion_camps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Camps of accounts that mention each other, with their sentiment before and after the election."""
+    landed = _spread(spark, data_dir, "lake_batches")
+    edges = runtime.cut_lineage(graph.mention_edges(landed))
+    return camps.camp_report(landed, edges, camps.find_camps(edges), _t(spark, data_dir, "polarity_lexicon"))
+
+
 def learned_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment predicted by a classifier trained on lexicon-scored posts."""
     predictions, _ = learn.classify(

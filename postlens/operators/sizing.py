@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup lists (stop words, labels) up to this many rows are broadcast.
+# Lookup lists (stop words, labels) up to this size are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when its rows are few and short enough, else ``df`` unchanged.
 
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the join
-    falls back to a shuffle join that adaptive execution may still convert.
+    The check reads at most ``max_rows + 1`` rows and measures their values as
+    text. Beyond the bounds the join falls back to a shuffle join that adaptive
+    execution may still convert.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(sum(sizes, F.lit(0)))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df

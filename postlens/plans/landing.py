@@ -23,13 +23,13 @@ def land_daily(
     api_feed: DataFrame,
     term: str = "inec",
     lang: str = "en",
-    cap: int = selection.DAILY_BATCH_CAP,
+    cap: int | None = selection.DAILY_BATCH_CAP,
 ) -> DataFrame:
-    """Daily-feed rows as landed posts, at most ``cap`` newest per batch."""
+    """Daily-feed rows as landed posts, at most ``cap`` newest per batch; all without a cap."""
     found = selection.search_daily(api_feed, term, lang).withColumn(
         "batch_date", F.date_sub(F.col("batch_date"), 1)
     )
-    capped = selection.cap_newest(found, cap)
+    capped = found if cap is None else selection.cap_newest(found, cap)
     flat = conform_raw(flatten_daily(capped, keep=("batch_date",)), extra=("batch_date",))
     return flat.withColumn("feed", F.lit("daily")).select(*LANDED_COLUMNS)
 

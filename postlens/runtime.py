@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,11 +47,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``, or none where nothing has been written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog identifier that does not exist yet."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def name_for(prefix: str, root: str) -> str:
+    """The catalog identifier of what is kept under ``root``, the same in every session."""
+    return f"{prefix}_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -16,8 +16,11 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlens.functions.labels import ELECTION_CUTOFF, MIN_FOLLOWERS, epoch_micros
+from postlens.runtime import exists
+from postlens.sources.lake import batch_files, not_rewritten
 
 # The staging layer as SQL over a raw view with the ten stored post columns.
 STAGING_VIEW_SQL = (Path(__file__).with_name("staging_view.sql")).read_text()
@@ -58,14 +61,14 @@ def replace_batches(
 
     Creates the table, partitioned by ``partition_by``, on the first load.
     ``batches`` gives the partition values of batches to replace even if
-    ``df`` has no rows for them.
+    ``df`` has no rows for them. Those are emptied after everything else is
+    written, so a write that fails leaves every old batch as it was.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
         return
-    for batch in batches:
-        _empty_batch(spark, table, {c: batch[c] for c in partition_by})
+    old = batch_files(spark.table(table), batches) if batches else set()
     ordered = df.select(*spark.table(table).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -73,6 +76,22 @@ def replace_batches(
         ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark.catalog.refreshTable(table)
+    for batch in not_rewritten(batches, old, batch_files(spark.table(table), batches) if old else set()):
+        _empty_batch(spark, table, {c: batch[c] for c in partition_by})
+
+
+def open_table(
+    spark: SparkSession, table: str, location: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
+    """Make ``table`` the partitioned Parquet table at ``location``, new or filled by an earlier session."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(partition_by)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'"
+    )
+    if exists(spark, location):
+        spark.catalog.recoverPartitions(table)
 
 
 def register_parquet_table(

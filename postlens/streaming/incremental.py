@@ -10,9 +10,10 @@ Sinks are exactly-once:
 
 * row streams append to a Parquet file sink, whose commit log lists only
   files of committed micro-batches;
-* the others write each micro-batch to a folder named by the batch id,
-  replacing it if a batch is replayed: cleaned rows, counts to be added up, or
-  the changed keys of an aggregation, of which the newest version counts.
+* cleaned posts go to a catalog table partitioned by micro-batch;
+* the others write each micro-batch to a folder named by the batch id: counts
+  to be added up, or the changed keys of an aggregation, of which the newest
+  version counts. A replayed micro-batch replaces its partition or folder.
 
 Author and word statistics span all history, so their state is one row per
 author or word. Hourly sentiment windows keep one row per hour and sign and
@@ -32,22 +33,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 from postlens.functions import labels, sentiment, text
 from postlens.operators.sizing import broadcast_if_small
 from postlens.plans.cleaning import clean_landed
-from postlens.schemas import API_FEED, CLEANED_COLUMNS, CLEANED_POST, LANDED_POST
+from postlens.runtime import read_or_empty
+from postlens.schemas import API_FEED, CLEANED_COLUMNS, LANDED_POST
+from postlens.sources import catalog
+
+
+#: Files in a micro-batch: enough to keep a large cluster busy.
+FILES_PER_TRIGGER = 10_000
+
 
 def read_stream(
     spark: SparkSession,
     root: str,
     schema: StructType = LANDED_POST,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream the Parquet files under ``root``; partition columns come from the layout.
 
-    Without ``files_per_trigger`` a micro-batch takes every file there is.
+    A micro-batch takes at most ``files_per_trigger`` files, so a stop redoes no more than that.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(root)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -91,6 +96,16 @@ def write_each_batch(
     def write(batch: DataFrame, batch_id: int) -> None:
         transform(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
+    run_each_batch(df, checkpoint, write, mode)
+
+
+def run_each_batch(
+    df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
+    """Give every micro-batch and its number to ``write`` until the input is drained.
+
+    After a stop the last micro-batch may come again, with the same number.
+    """
     _run(
         df.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
@@ -106,12 +121,7 @@ def latest_versions(
     """The newest row of every key across the per-batch folders of :func:`write_each_batch`."""
     values = [f.name for f in schema.fields if f.name not in keys]
     versioned = StructType(schema.fields + [StructField("batch_id", LongType())])
-    try:
-        versions = spark.read.schema(versioned).parquet(path)
-    except Exception as exc:  # no micro-batch has produced output yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    versions = read_or_empty(spark, path, versioned)
     newest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )
@@ -125,14 +135,21 @@ def stream_clean_batches(
     spark: SparkSession,
     lake_root: str,
     lexicon: DataFrame,
-    post_path: str,
+    table: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Append cleaned, scored rows of every newly landed batch to the post files."""
-    write_each_batch(
-        read_stream(spark, lake_root), post_path, checkpoint, lambda batch: clean_landed(batch, lexicon)
-    )
-    return spark.read.schema(CLEANED_POST).parquet(post_path).select(*CLEANED_COLUMNS)
+    """Append cleaned, scored rows of every newly landed batch to the catalog post table ``table``.
+
+    The table is partitioned by ``micro_batch``, so that a micro-batch which is
+    run again after a stop replaces its own rows.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = clean_landed(batch, lexicon).withColumn("micro_batch", F.lit(batch_id).cast("long"))
+        catalog.replace_batches(rows, table, ["micro_batch"], [{"micro_batch": batch_id}])
+
+    run_each_batch(read_stream(spark, lake_root), checkpoint, append)
+    return spark.table(table).select(*CLEANED_COLUMNS)
 
 
 def stream_dedupe_posts(
@@ -144,7 +161,7 @@ def stream_dedupe_posts(
     """
     feed = read_stream(spark, feed_root, API_FEED)
     append_to_files(feed.dropDuplicates(["id"]), out_path, checkpoint)
-    return spark.read.schema(API_FEED).parquet(out_path).select(*[f.name for f in API_FEED.fields])
+    return read_or_empty(spark, out_path, API_FEED).select(*[f.name for f in API_FEED.fields])
 
 
 # Aggregating streams -------------------------------------------------------
@@ -207,7 +224,7 @@ def stream_sentiment_windows(
         return hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("posts"))
 
     write_each_batch(read_stream(spark, lake_root), out_path, checkpoint, count)
-    counted = spark.read.schema(SENTIMENT_WINDOWS).parquet(out_path)
+    counted = read_or_empty(spark, out_path, SENTIMENT_WINDOWS)
     return counted.groupBy(*keys).agg(F.sum("posts").alias("posts"))
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from postlens import jobs
 from postlens.operators import authors, words
 from postlens.plans import cleaning
-from postlens.sources import lake
+from postlens.runtime import unique_name
+from postlens.sources import catalog, lake
 from postlens.sources.tables import read_table
 from postlens.streaming import incremental
 
@@ -31,7 +34,7 @@ def _land_in_two_steps(spark, small_dir, root, run_between):
 
 def test_clean_stream_resumes(spark, small_dir, scratch):
     lexicon = read_table(spark, small_dir, "polarity_lexicon")
-    args = (f"{scratch}/lake", lexicon, f"{scratch}/posts", f"{scratch}/ck")
+    args = (f"{scratch}/lake", lexicon, unique_name("posts"), f"{scratch}/ck")
     landed = _land_in_two_steps(
         spark, small_dir, args[0], lambda: incremental.stream_clean_batches(spark, *args)
     )
@@ -97,23 +100,59 @@ def test_streams_score_with_a_lexicon_too_large_to_embed(spark, small_dir, scrat
     lake.write_dated_batches(landed, f"{scratch}/lake")
     want = _bag(cleaning.clean_landed(landed, lexicon))
     monkeypatch.setattr(sentiment, "load_lexicon", lambda *_: None)
-    out = incremental.stream_clean_batches(spark, f"{scratch}/lake", lexicon, f"{scratch}/p", f"{scratch}/c1")
+    out = incremental.stream_clean_batches(spark, f"{scratch}/lake", lexicon, unique_name("posts"), f"{scratch}/c1")
     assert _bag(out) == want
     hours = incremental.stream_sentiment_windows(spark, f"{scratch}/lake", lexicon, f"{scratch}/w", f"{scratch}/c2")
     assert hours.agg(F.sum("posts")).first()[0] == landed.where("datetime is not null").count()
 
 
-def test_stream_job_goes_on_where_it_stopped(spark, small_dir, scratch):
-    from postlens import jobs
-
-    first = _bag(jobs.stream_clean_batches(spark, small_dir, root=scratch))
-    assert _bag(jobs.stream_clean_batches(spark, small_dir, root=scratch)) == first
+STREAMS = [
+    (jobs.stream_clean_batches, "lake_batches"),
+    (jobs.stream_word_counts, "lake_batches"),
+    (jobs.stream_sentiment_windows, "lake_batches"),
+    (jobs.stream_author_influence, "lake_batches"),
+    (jobs.stream_dedupe_posts, "api_feed"),
+]
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMS)
+def test_stream_job_takes_up_new_batches(spark, small_dir, scratch, job, table):
+    """None, then half, then all of the batches under one root give what one call gives."""
+    rows = read_table(spark, small_dir, table)
+    for name in ("polarity_lexicon", "stop_words"):
+        read_table(spark, small_dir, name).write.parquet(f"{scratch}/data/{name}.parquet")
+    for part in ("false", f"batch_date < '{SPLIT}'", "true"):
+        rows.where(part).write.mode("overwrite").parquet(f"{scratch}/data/{table}.parquet")
+        found = job(spark, f"{scratch}/data", root=f"{scratch}/root")
+        if part == "false":
+            assert found.count() == 0
+    want = job(spark, small_dir)
+    if job is jobs.stream_dedupe_posts:  # which observation of a post stays depends on the order
+        found, want = found.select("id"), want.select("id")
+    if job is jobs.stream_author_influence:
+        found, want = (df.withColumn("average_influencer_index", F.round("average_influencer_index", 9)) for df in (found, want))
+    assert found.count() > 0
+    assert _bag(found) == _bag(want)
+
+
+def test_failed_rerun_leaves_the_old_batch(spark, small_dir, scratch):
+    landed = read_table(spark, small_dir, "lake_batches").where("feed = 'daily'")
+    lake.write_dated_batches(landed, f"{scratch}/lake")
+    table = unique_name("batches")
+    catalog.replace_batches(landed, table, ["feed", "batch_date"])
+    days = [{"batch_date": r[0], "feed": "daily"} for r in landed.select("batch_date").distinct().collect()]
+    broken = landed.withColumn("username", F.raise_error(F.lit("made to fail")).cast("string"))
+    for write in (
+        lambda: lake.write_dated_batches(broken, f"{scratch}/lake", batches=days),
+        lambda: catalog.replace_batches(broken, table, ["feed", "batch_date"], days),
+    ):
+        with pytest.raises(Exception, match="made to fail"):
+            write()
+    assert _bag(lake.read_lake(spark, f"{scratch}/lake")) == _bag(landed)
+    assert _bag(spark.table(table).select(*landed.columns)) == _bag(landed)
 
 
 def test_rerun_empties_a_batch(spark, small_dir, scratch):
-    from postlens.runtime import unique_name
-    from postlens.sources import catalog
-
     landed = read_table(spark, small_dir, "lake_batches").where("feed = 'daily'")
     lake.write_dated_batches(landed, f"{scratch}/lake")
     day = landed.agg(F.max("batch_date")).first()[0]
