@@ -117,6 +117,8 @@ class Encoder:
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
         small, large = self.tokenizer.encode_batch_fast(["a", "A"], add_special_tokens=False)
         self.ignores_case = small.ids == large.ids
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content.encode() for token in added]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None], end: int) -> Iterator[bytes]:
@@ -124,7 +126,7 @@ class Encoder:
         last = array(self.kind, [end]).tobytes()
         raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         if self.ignores_case:  # fewer words to remember
-            raw = [text.lower() for text in raw]
+            raw = [self._lower(text) for text in raw]
         for some in _slices(raw):
             if len(self.known) > REMEMBERED:
                 self.known.clear()
@@ -136,6 +138,11 @@ class Encoder:
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + last
 
+    def _lower(self, text: bytes) -> bytes:
+        """The text in lower case, unless that could make a special token of ordinary words."""
+        lower = text.lower()
+        return text if any(token in lower for token in self.added) else lower
+
     def _ids(self, words: list[str]) -> list[bytes]:
         """The ids of every word. One joined text takes half the time of a text per word."""
         joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0]
