@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens import runtime
 from postlens.functions import labels, sentiment, text
-from postlens.operators import approx, authors, camps, graph, learn, mart, periods, quality, reports, selection, wording, words
+from postlens.operators import approx, authors, bursts, camps, graph, learn, mart, periods, quality, reports, selection, wording, words
 from postlens.operators.sizing import broadcast_if_small
 from postlens.plans import backfill, cleaning, daily, landing, mart_changes, rescoring, search_feeds, state
 from postlens.schemas import (
@@ -783,6 +783,11 @@ def copied_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.copied_messages(_spread(spark, data_dir, "lake_batches"))
 
 
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When words and hashtags suddenly take up more of the talk than usual."""
+    return bursts.word_bursts(_spread(spark, data_dir, "lake_batches"))
+
+
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of landed posts that the lexicon lacks, and the sentiment around them."""
     return wording.lexicon_candidates(
