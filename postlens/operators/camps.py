@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from postlens.functions import labels, sentiment, text
 from postlens.runtime import materialise
 
-MAX_ROUNDS = 8
-MAX_LEVELS = 6
+MAX_ROUNDS = 5
+MAX_LEVELS = 5
 #: Rounds of a level end when no more than this share of nodes would still move.
-SETTLED = 0.01
+SETTLED = 0.05
 LEAST_GAIN = 1e-9
 
 
