@@ -93,7 +93,7 @@ def influencer_index(
     """
     f = _col(followers)
     return F.when(
-        (f > 0) & (f > F.lit(min_followers)),
+        f > F.lit(min_followers),
         _col(following).cast("double") / f.cast("double"),
     ).otherwise(F.lit(1.0))
 
