@@ -52,7 +52,7 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def _contribution(entry: Column, prev: Column, before_prev: Column) -> Column:
+def contribution(entry: Column, prev: Column, before_prev: Column) -> Column:
     """Clamped integer contribution of one lexicon entry, NULL unless polar."""
     is_intensified = prev.getField("kind") == F.lit("intensifier")
     m = F.when(is_intensified, prev.getField("weight").cast("long")).otherwise(F.lit(NEUTRAL))
@@ -133,7 +133,7 @@ def score_parts(text: Column | str, rows: list) -> Column:
     )
 
     def step(acc: Column, x: Column) -> Column:
-        c = _contribution(x, acc.getField("p1"), acc.getField("p2"))
+        c = contribution(x, acc.getField("p1"), acc.getField("p2"))
         return F.struct(
             (acc.getField("sum") + F.coalesce(c, F.lit(0).cast("long"))).alias("sum"),
             (acc.getField("hits") + F.when(c.isNotNull(), 1).otherwise(0)).alias("hits"),
@@ -186,17 +186,17 @@ def _parts_with_join(df: DataFrame, text: Column, lexicon: DataFrame) -> DataFra
         cand = F.get(h, i - offset)
         return F.when(cand.getField("pos") == pos - offset, cand.getField("entry"))
 
-    def contribution(x: Column, i: Column) -> Column:
+    def worth(x: Column, i: Column) -> Column:
         pos = x.getField("pos")
         prev = at(i, 1, pos)
         # Two tokens back is only consulted after an intensifier at ``pos - 1``,
         # which is then the previous hit, so the one before it is at ``i - 2``.
         before_prev = at(i, 2, pos)
-        return _contribution(x.getField("entry"), prev, before_prev)
+        return contribution(x.getField("entry"), prev, before_prev)
 
     scored = per_row.select(
         row,
-        F.filter(F.transform(h, contribution), lambda c: c.isNotNull()).alias("c"),
+        F.filter(F.transform(h, worth), lambda c: c.isNotNull()).alias("c"),
     ).select(
         row,
         F.aggregate(F.col("c"), F.lit(0).cast("long"), lambda acc, x: acc + x).alias(_SUM),

@@ -20,9 +20,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens import runtime
 from postlens.functions import labels, sentiment, text
-from postlens.operators import approx, authors, bursts, camps, graph, learn, mart, periods, quality, reports, selection, wording, words
+from postlens.operators import (
+    approx,
+    authors,
+    bursts,
+    camps,
+    coordination,
+    graph,
+    learn,
+    mart,
+    periods,
+    quality,
+    reports,
+    selection,
+    spreading,
+    word_shift,
+    wording,
+    words,
+)
 from postlens.operators.sizing import broadcast_if_small
-from postlens.plans import backfill, cleaning, daily, landing, mart_changes, rescoring, search_feeds, state
+from postlens.plans import backfill, cleaning, daily, day_summaries, landing, mart_changes, rescoring, search_feeds, state
 from postlens.schemas import (
     CLEANED_COLUMNS,
     CLEANED_POST,
@@ -651,6 +668,14 @@ def stream_author_influence(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
+def stream_posting_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each account's posting sessions as landed batches stream in, to spot accounts that never pause."""
+    root = root or runtime.workspace(spark, "stream_sessions")
+    return incremental.stream_posting_sessions(
+        spark, _landed_folder(spark, data_dir, root), f"{root}/posts", f"{root}/checkpoint"
+    )
+
+
 def stream_dedupe_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each daily-feed post id once, read as a stream of collection batches."""
     root = root or runtime.workspace(spark, "stream_dedupe")
@@ -668,6 +693,22 @@ def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.daily_authors(_t(spark, data_dir, "lake_batches"))
 
 
+def date_range_audience(
+    spark: SparkSession, data_dir: str, ranges: DataFrame | None = None, root: str | None = None
+) -> DataFrame:
+    """Posts, distinct authors and typical likes of any ranges of days, from stored daily summaries.
+
+    ``ranges`` has ``first_day`` and ``last_day``; by default, the 1, 7 and 28
+    days that end on every day. Called again with the same ``root``, the job
+    reads only batches that are new.
+    """
+    root = root or runtime.workspace(spark, "day_summaries")
+    summaries = day_summaries.update_summaries(_t(spark, data_dir, "lake_batches"), root)
+    if ranges is None:
+        ranges = day_summaries.ranges_to_every_day(summaries)
+    return day_summaries.audience(summaries, ranges)
+
+
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate follower-count quantiles, verified versus not."""
     return approx.follower_quantiles(_t(spark, data_dir, "lake_batches"))
@@ -795,6 +836,21 @@ def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spread_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment scores for words the lexicon lacks, from the words they appear with."""
+    return spreading.spread_scores(_spread(spark, data_dir, "lake_batches"), _t(spark, data_dir, "polarity_lexicon"))
+
+
+def sentiment_word_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words made posts more positive or negative after the election than before."""
+    return word_shift.sentiment_word_shift(_core(spark, data_dir), _t(spark, data_dir, "polarity_lexicon"))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str, least: int = coordination.LEAST_WORDINGS) -> DataFrame:
+    """Accounts that repeatedly post the same words within an hour of each other, and their networks."""
+    return coordination.coordinated_accounts(_spread(spark, data_dir, "lake_batches"), least)
+
+
 def selection_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that each search term drops from both feeds, and their sentiment."""
     return reports.selection_bias(

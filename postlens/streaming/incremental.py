@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.functions import labels, sentiment, text
+from postlens.operators import sessions
 from postlens.operators.sizing import broadcast_if_small
 from postlens.plans.cleaning import clean_landed
 from postlens.runtime import read_or_empty
@@ -164,6 +165,20 @@ def stream_dedupe_posts(
     return read_or_empty(spark, out_path, API_FEED).select(*[f.name for f in API_FEED.fields])
 
 
+SESSION_POSTS = StructType().add("username", "string").add("datetime", "timestamp")
+
+
+def stream_posting_sessions(spark: SparkSession, lake_root: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Each account's posting sessions over everything landed so far.
+
+    A late post can join two old sessions, so every micro-batch adds its posts
+    to those kept, and sessions are formed from all of them.
+    """
+    landed = read_stream(spark, lake_root).where("username is not null and datetime is not null")
+    write_each_batch(landed.select(*SESSION_POSTS.names), out_path, checkpoint, lambda batch: batch.distinct())
+    return sessions.posting_sessions(read_or_empty(spark, out_path, SESSION_POSTS))
+
+
 # Aggregating streams -------------------------------------------------------
 
 WORD_COUNTS = StructType().add("word", "string").add("count", "long")
