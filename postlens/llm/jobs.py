@@ -75,11 +75,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, from models learned on four folds of five."""
+    """The language of every document, from models learned on four folds of five.
+
+    Documents without an id are in a fold that is learned from.
+    """
     docs = _documents(spark, data_dir)
-    languages = langid.fit(docs.where(_fold(5) != 0))
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    languages = langid.fit(docs.where(~held_out))
     return langid.identify(docs, languages).select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "fits"
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "fits"
     )
 
 

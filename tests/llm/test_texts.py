@@ -128,6 +128,16 @@ def test_scores_with_a_missing_id(spark, tmp_path):
     assert {r["train_tokens"] for r in ppm.score(unknown).collect()} == {3}
 
 
+def test_languages_with_a_missing_id(spark, tmp_path):
+    words = {"en": "the house and the garden", "de": "das Haus und der Garten"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i in range(30) for lang in words] + [(None, "the garden", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.document_languages(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    assert [r["held_out"] for r in got if r["doc_id"] is None] == [False]
+    assert {r["held_out"] for r in got} == {False, True}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<html><head><title>{}</title></head><body><div><p>A story</p><p>told once</p></div></body></html>"
     pages = [(i, f"http://copies.example/{i}", page.format(i % 2)) for i in range(8)]
@@ -214,3 +224,16 @@ def test_languages_of_held_out_texts(spark, mid_dir):
     assert {(r["lang_pred"], r["score"]) for r in rows if r["doc_id"] < 0} == {("und", 0.0)}
     nothing = langid.fit(docs.limit(0))
     assert {r["lang_pred"] for r in langid.identify(odd, nothing).collect()} == {"und"}
+
+
+def test_words_and_their_punctuation_encode_like_whole_texts():
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    encoder = records.Encoder(tokenizer)
+    texts = [
+        "Well... it's 'quoted', isn't it?! (yes)", "a_b_ x-- 12%, 3.5. \u00e9t\u00e9. caf\u00e9!! \u00df?", "don't' 's '' ... ???",
+        "<|endoftext|> <|endoftext|>. a<|endoftext|>!", "\u0663. \u2026. e\u0301. a\u0301!", "", None, "\x1f, a\x1f. \u4e2d\u6587, \u4e2d.",
+    ]
+    for _ in range(2):  # also from memory
+        got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts, 1)]
+        whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert got == [[*w.ids, 1] for w in whole]
