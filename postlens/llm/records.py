@@ -21,12 +21,15 @@ can be read in any order without scanning.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +42,14 @@ from tokenizers import Tokenizer
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 BLOCK = 4096
-# Words whose ids a worker remembers, about.
+# Words whose ids a worker remembers, about, without the punctuation after them.
 REMEMBERED = 500_000
 # Bytes of text whose words are split, and words that are encoded, at a time.
 SPLIT_BYTES = 4 << 20
 JOINED = 20_000
 # Stands between joined words; texts hardly ever have this control character.
 MARK = "\x1f"
+PUNCTUATION = string.punctuation.encode()
 HEADER = "<QI"
 INDEX = "doc_id long, part int, file string, offset long, n_bytes long, n_tokens long, tokens_before long"
 
@@ -119,7 +123,11 @@ class Encoder:
         self.ignores_case = small.ids == large.ids
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = [token.content.encode() for token in added]
+        self.splits = self._splits_punctuation()
+        self.special = re.compile(b"|".join(map(re.escape, self.added)) or b"(?!)")
+        self.plain_letters = self.ignores_case and self._keeps(string.ascii_lowercase)
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str | None], end: int) -> Iterator[bytes]:
         """The ids of every text and then the id ``end``, as bytes; a NULL text is empty."""
@@ -128,16 +136,55 @@ class Encoder:
         if self.ignores_case:  # fewer words to remember
             raw = [self._lower(text) for text in raw]
         for some in _slices(raw):
+            split = [text.split() for text in some]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            split = [text.split() for text in some]
-            new = list(set().union(*split).difference(self.known))
-            for at in range(0, len(new), JOINED):
-                words = new[at : at + JOINED]
-                self.known.update(zip(words, self._ids([w.decode("utf-8", "replace") for w in words]), strict=True))
+            self._learn(set().union(*split).difference(self.known))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + last
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words, encoding only what is new in them."""
+        if len(self.stems) > REMEMBERED:
+            self.stems = {b"": b""}
+        parts = [self._parts(word) for word in words]
+        new = set(chain.from_iterable(parts)).difference(self.stems)
+        if self.plain_letters:
+            tokenize, kind = self.tokenizer.model.tokenize, self.kind
+            letters = [w for w in new if w.isalpha()]
+            self.stems.update((w, array(kind, [t.id for t in tokenize(w.decode())]).tobytes()) for w in letters)
+            new.difference_update(letters)
+        rest = list(new)
+        for at in range(0, len(rest), JOINED):
+            some = rest[at : at + JOINED]
+            self.stems.update(zip(some, self._ids([w.decode("utf-8", "replace") for w in some]), strict=True))
+        stems = self.stems
+        self.known.update((w, stems[a] + stems[b]) for w, (a, b) in zip(words, parts, strict=True))
+
+    def _parts(self, word: bytes) -> tuple[bytes, bytes]:
+        """A word and the punctuation after it; all in the first part unless they are encoded apart."""
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) == len(word) or not self.splits or not stem[-1:].isalnum() or self.special.search(word):
+            return word, b""
+        return stem, word[len(stem) :]
+
+    def _keeps(self, letters: str) -> bool:
+        """Whether a word of these letters reaches the vocabulary's merges as it is."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or split is None or normal.normalize_str(letters) != letters:
+            return False
+        return [piece for piece, _ in split.pre_tokenize_str(letters)] == [letters]
+
+    def _splits_punctuation(self) -> bool:
+        """Whether punctuation after a letter or digit always starts a new token."""
+        split = self.tokenizer.pre_tokenizer
+        marks = [a + b for a in string.punctuation for b in ("", *string.punctuation)]
+        return split is not None and all(
+            [piece for piece, _ in split.pre_tokenize_str(end + m)] == [end, *(p for p, _ in split.pre_tokenize_str(m))]
+            for end in "a0"
+            for m in marks
+        )
+
     def _lower(self, text: bytes) -> bytes:
         """The text in lower case, unless that could make a special token of ordinary words."""
         lower = text.lower()
