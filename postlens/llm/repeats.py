@@ -1,19 +1,20 @@
 """Remove passages that also start in an earlier document, byte for byte.
 
-Every string of ``LEAST`` bytes (a window) is known by its anchor, the piece
-inside it with the smallest hash. Equal windows have equal anchors, wherever
-they are, so only texts around anchors that several documents share have to be
+Every string of ``LEAST`` bytes (a window) is known by its anchor, the hash of
+the piece inside it with the smallest one. Equal windows have equal anchors,
+wherever they are, so only windows whose anchor several places share have to be
 compared. Neighbouring windows mostly share an anchor and form one segment.
 
-1. Tasks send the hashes of their anchors, and learn which ones other
-   documents have too.
-2. Those segments are sent to where their anchor's others are, equal ones once.
-3. There the segments form one text with an enhanced suffix array. A scan with
-   a stack visits the tree of common prefixes from the longest up. At every node
-   that cannot be extended to the left, all of its occurrences are known, and
-   those outside the first document are marked.
+1. Documents are packed into compressed blocks of a few MB. All later steps
+   work on whole blocks, with positions in the block's text.
+2. Every block asks which of its anchors other blocks have too.
+3. A block compares its own windows. Segments that other blocks may have, and
+   that no earlier document of the block covers, go to where their anchor's
+   others are. There each window is compared with all equal ones. Anchors with
+   very many segments are dealt out by window, each sent once per block.
 4. Marked bytes are cut out of the documents.
 
+Windows are compared by 64-bit hashes, among those with the same anchor.
 Documents without an id come last. They are not compared with each other, nor
 are different texts that share an id.
 """
@@ -28,359 +29,297 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.runtime import materialise
+from postlens.sources.catalog import bucketed_table
 
 LEAST = 50
 PIECE = 20
 NO_ID = (1 << 63) - 1
-# Anchors, and bytes of segments, that one task holds at a time, about.
-ANCHORS = 2_000_000
-SEGMENT_BYTES = 4 << 20
-# Anchors with more segments than this are compared window by window.
+# Anchors that one task compares at a time, and bytes of text in a block, about.
+ANCHORS = 1_000_000
+SEGMENT_BYTES = 2 << 20
+SLICE = 1 << 18
+# Anchors with more segments than this are dealt out by window.
 CROWD = 10_000
-SPANS = "id long, row long, start long, stop long"
+BLOCK = "ids binary, sizes binary, texts binary"
+# Segments have text; single windows their hashes instead; spans found already neither.
+MESSAGE = "task int, block long, ids binary, starts binary, sizes binary, texts binary, windows binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    return x
 
 
-def _hashes(raw: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from every position that has as many."""
+def _hashes(raw: bytes, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each of ``starts``, by default every position that has as many."""
     count = len(raw) - length + 1
-    words = np.ndarray(count + length - 8, ">u8", raw, 0, (1,)).astype(np.uint64)
-    out = np.zeros(count, np.uint64)
+    words = np.ndarray(max(len(raw) - 7, 0), ">u8", raw, 0, (1,))
+    out = np.zeros(count if starts is None else len(starts), np.uint64)
     for at in [*range(0, length - 8, 8), length - 8]:
-        out = _mix(out + words[at : at + count])
+        out += words[at : at + count] if starts is None else words[starts + at]
+        out = _mix(out)
     return out
 
 
-def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: the anchor's hash, and where the run's text starts and stops."""
-    if len(raw) < LEAST:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _changes(raw: bytes, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the first window and of each that has another than the one before, and where they start."""
     least, width, pieces = _hashes(raw, PIECE), 1, LEAST - PIECE + 1
     while 2 * width <= pieces:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if width < pieces:
         least = np.minimum(least[: width - pieces], least[pieces - width :])
     starts = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-    stops = np.concatenate((starts[1:], [len(least)])) + LEAST - 1
-    return least[starts].view(np.int64), starts, stops
-
-
-def merge(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join spans of one document that overlap or touch."""
-    if not len(ids):
-        return ids, starts, stops
-    order = np.lexsort((starts, ids))
-    ids, starts, stops = ids[order], starts[order], stops[order]
-    first = np.concatenate(([True], ids[1:] != ids[:-1]))
-    # Documents are set apart by an offset, so one running maximum serves all.
-    apart = np.cumsum(first) * (int(stops.max()) + 1)
-    reach = np.maximum.accumulate(stops + apart)
-    first[1:] |= starts[1:] + apart[1:] > reach[:-1]
-    at = np.flatnonzero(first)
-    ends = np.concatenate((at[1:], [len(ids)])) - 1
-    return ids[at], starts[at], (reach - apart)[ends]
-
-
-def _merged(found: list[tuple[int, int, int, int]]) -> list[list[int]]:
-    """The columns ``id, row, start, stop`` of spans, joined within each document."""
-    numbers: dict[tuple[int, int], int] = {}
-    places = [(numbers.setdefault((doc, row), len(numbers)), start, stop) for doc, row, start, stop in found]
-    documents, starts, stops = merge(*np.array(places, np.int64).reshape(-1, 3).T)
-    keys = np.array(list(numbers), np.int64).reshape(-1, 2)[documents]
-    return [c.tolist() for c in (*keys.T, starts, stops)]
-
-
-def suffix_array(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of a text, and how many bytes each shares with the one before.
-
-    Suffixes are ranked by their first eight bytes, then by twice as many in
-    each round. What two neighbours share follows from the ranks they had in
-    common. Zero bytes beyond the end of the text may count as shared.
-    """
-    size = len(text)
-    words = np.ndarray(size + 1, ">u8", text + bytes(8), 0, (1,)).astype(np.uint64)
-    keys, levels, width = words[:-1], [], 8
-    while True:
-        order = np.argsort(keys, kind="stable")
-        ranks = np.empty(size, np.int64)
-        ranks[order] = np.cumsum(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]])))
-        levels.append((width, ranks))
-        if ranks[order[-1]] == size or width >= size:
-            break
-        after = np.zeros(size, np.int64)
-        after[: size - width] = ranks[width:]
-        keys, width = ranks * (size + 1) + after, 2 * width
-    left, right, first = order[:-1].copy(), order[1:].copy(), order[1:]
-    for width, ranks in reversed(levels):
-        inside = np.maximum(left, right) + width <= size
-        same = np.zeros(len(left), bool)
-        same[inside] = ranks[left[inside]] == ranks[right[inside]]
-        left, right = left + width * same, right + width * same
-    rest = words[left] ^ words[right]
-    for width in (4, 2, 1):
-        same = rest >> np.uint64(64 - 8 * width) == 0
-        right = right + width * same
-        rest = np.where(same, rest << np.uint64(8 * width), rest)
-    return order, np.concatenate(([0], right - first))
-
-
-def repeated(texts: list[bytes], ids: list[int]) -> list[tuple[int, int, int]]:
-    """Spans (text number, start, stop) that also occur in a text with a smaller id.
-
-    The texts are joined with a separator that no string may cross. A node of
-    the prefix tree has all suffixes that share ``depth`` bytes. Bottom-up,
-    each keeps the occurrences of its smallest id and marks the others, so a
-    suffix is marked once, with the longest string that an earlier text has. A
-    node whose occurrences all follow the same byte is part of a longer repeat,
-    which marks them.
-    """
-    sizes = np.array([len(t) for t in texts])
-    begins = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
-    joined = b"\xff".join(texts) + b"\xff"
-    order, shared = suffix_array(joined)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)[order]
-    # A string ends where its text does.
-    room = begins[owner] + sizes[owner] - order
-    shared[1:] = np.minimum(shared[1:], np.minimum(room[1:], room[:-1]))
-    before = np.where(order == begins[owner], -1, np.frombuffer(joined, np.uint8)[order - 1].astype(np.int64))
-    close = shared >= LEAST
-    used = np.flatnonzero(close | np.concatenate((close[1:], [False])))
-    found = []
-    # On the stack: depth, smallest id, its occurrences, and the byte before all of them or -1.
-    stack: list[tuple[int, int, list[tuple[int, int]], int]] = []
-
-    def join(depth: int, a: tuple, b: tuple) -> tuple:
-        left = a[3] if a[3] == b[3] else -1
-        if a[1] == b[1]:
-            small, large = sorted((a[2], b[2]), key=len)
-            large.extend(small)
-            return depth, a[1], large, left
-        first, later = (a, b) if a[1] < b[1] else (b, a)
-        if left < 0:
-            found.extend((text, at, at + depth) for text, at in later[2])
-        return depth, first[1], first[2], left
-
-    columns = (shared[used].tolist(), owner[used].tolist(), (order - begins[owner])[used].tolist(), before[used].tolist())
-    for depth, text, at, left in zip(*columns, strict=True):
-        node = (1 << 62, ids[text], [(text, at)], left)
-        depth = depth if depth >= LEAST else 0
-        # Fold whatever shares more than this suffix does with its neighbour.
-        while len(stack) > 1 and stack[-1][0] > depth:
-            top, below = stack.pop(), stack.pop()
-            merged = join(top[0], below, top)
-            stack.append((below[0], *merged[1:]))
-        if depth == 0:
-            stack = []
-        stack.append((depth, *node[1:]))
-    while len(stack) > 1:
-        top, below = stack.pop(), stack.pop()
-        stack.append((below[0], *join(top[0], below, top)[1:]))
-    return found
-
-
-def _documents(docs: DataFrame) -> DataFrame:
-    """``id, row, raw``: ``row`` is a hash of id and text, which tells documents apart that repeat an id."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return docs.select(doc.alias("id"), F.xxhash64(doc, raw).alias("row"), raw.alias("raw"))
+    return least[starts], starts + offset
 
 
-def shared_anchors(docs: DataFrame, groups: int) -> DataFrame:
-    """``row, anchor`` for every anchor that occurs in more than one document.
+def segments(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: the anchor, the first window, how many, and the number of the text.
 
-    ``docs`` has ``row`` and ``raw``. A task settles the anchors that its own
-    documents share and asks about each of its anchors once, so one that very
-    many documents have is asked about once per task. Anchors travel packed,
-    in ``groups`` ranges of hashes.
+    ``raw`` joins texts, each with one more byte behind it, at ``ends``.
     """
-    packed = "bucket int, sure boolean, ids binary, counts binary, anchors binary"
+    if len(raw) < LEAST:
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    count = len(raw) - LEAST + 1
+    # In slices, since every byte takes eight here.
+    least, changes = zip(*(_changes(raw[at : at + SLICE + LEAST - 1], at) for at in range(0, count, SLICE)), strict=True)
+    least, changes = np.concatenate(least), np.concatenate(changes)
+    begins = np.concatenate(([0], ends[:-1] + 1))
+    # Windows from here on would reach beyond their text.
+    beyond = np.maximum(ends - LEAST + 1, begins)
+    starts = np.unique(np.concatenate((begins, beyond, changes)))
+    starts = starts[starts < count]
+    counts = np.diff(starts, append=count)
+    text = np.searchsorted(begins, starts, "right") - 1
+    whole = starts < beyond[text]
+    # The smallest hashes are all small. Mixed again, they are spread evenly.
+    anchors = _mix(least[np.searchsorted(changes, starts[whole], "right") - 1])
+    return anchors, starts[whole], counts[whole], text[whole]
 
-    def pack(bucket: int, sure: bool, ids: np.ndarray, anchors: np.ndarray) -> tuple:
-        order = np.argsort(ids, kind="stable")
-        found, counts = np.unique(ids, return_counts=True)
-        return bucket, sure, found.tobytes(), counts.astype(np.int32).tobytes(), anchors[order].tobytes()
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` of every run, one after the other."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
 
-        def flush() -> pa.RecordBatch:
-            ids, anchors = (np.concatenate(c) for c in zip(*held, strict=True))
-            order = np.lexsort((ids, anchors))
-            ids, anchors = ids[order], anchors[order]
-            first = np.concatenate(([True], anchors[1:] != anchors[:-1]))
-            several = np.zeros(len(ids), bool)
-            several[1:] = ~first[1:]
-            several[:-1] |= ~first[1:]
-            # Settled pairs only pass through, so they are dealt evenly.
-            at = np.flatnonzero(several)
-            rows = [pack(n, True, ids[p], anchors[p]) for n in range(groups) if len(p := at[n::groups])]
-            ids, anchors = ids[first], anchors[first]
-            bucket = ((anchors.view(np.uint64) >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-            for n in np.unique(bucket).tolist():
-                mine = bucket == n
-                rows.append(pack(n, False, ids[mine], anchors[mine]))
-            columns = zip(zip(*rows, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 3), strict=True)
-            return pa.record_batch([pa.array(c, k) for c, k in columns], names=["bucket", "sure", "ids", "counts", "anchors"])
 
-        for batch in batches:
-            for doc, raw in zip(*batch.columns, strict=True):
-                anchors = np.unique(segments(raw.as_py())[0])
-                held.append((np.full(len(anchors), doc.as_py()), anchors))
-                size += len(anchors)
-                if size > ANCHORS:
-                    yield flush()
-                    held.clear()
-                    size = 0
-        if size:
-            yield flush()
+def _later(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether an equal window has a smaller id."""
+    if not len(windows):
+        return np.zeros(0, bool)
+    order = np.argsort(windows)
+    ordered = windows[order]
+    heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    first = np.minimum.reduceat(ids[order], heads)
+    later = np.empty(len(ids), bool)
+    later[order] = ids[order] > np.repeat(first, np.diff(heads, append=len(ids)))
+    return later
+
+
+def _spans(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and size of what the windows at ascending ``starts`` cover."""
+    first = np.flatnonzero(np.diff(starts, prepend=-LEAST - 1) > LEAST)
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    return starts[first].astype(np.int32), (starts[last] + LEAST - starts[first]).astype(np.int32)
+
+
+def _range(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges a hash is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _dealt(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Per distinct key: the key and the bytes of its values of every column."""
+    if not len(keys):
+        return
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1))
+    columns = [c[order] for c in columns]
+    for key, a, b in zip(keys[order[cuts]].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(keys)], strict=True):
+        yield key, *(c[a:b].tobytes() for c in columns)
 
-    def answer(table: pa.Table) -> pa.Table:
-        parts: dict[bool, list] = {True: [], False: []}
-        for sure, ids, counts, anchors in zip(*(table[c].to_pylist() for c in ("sure", "ids", "counts", "anchors")), strict=True):
-            documents = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32))
-            parts[sure].append((documents, np.frombuffer(anchors, np.int64)))
-        known = parts[True]
-        if parts[False]:
-            ids, anchors = (np.concatenate(c) for c in zip(*parts[False], strict=True))
-            order = np.argsort(anchors, kind="stable")
-            same = np.diff(anchors[order]) == 0
-            twin = np.concatenate((same, [False])) | np.concatenate(([False], same))
-            known = [*known, (ids[order][twin], anchors[order][twin])]
-        columns = [np.concatenate(c) for c in zip(*known, strict=True)] if known else [np.zeros(0, np.int64)] * 2
-        return pa.table({"row": columns[0], "anchor": columns[1]})
-
-    asked = docs.select("row", "raw").mapInArrow(ask, packed)
-    return asked.groupBy("bucket").applyInArrow(answer, "row long, anchor long")
-
-
-def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """``anchor, id, row, start, stop, more, raw``: the segments at shared anchors.
-
-    Of equal segments in a task only those with the smallest id have their text
-    in ``raw``, once, and ``more`` lists where else that id has it. Those of
-    later documents repeat it in full, so they are settled: their ``raw``,
-    ``more`` and ``anchor`` are NULL.
-    """
-    wanted = anchors.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    schema = f"anchor long, {SPANS}, more array<struct<row: long, start: long>>, raw binary"
+
+def _joined(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
+    values = column if isinstance(column, list) else column.to_pylist()
+    return np.frombuffer(b"".join(v for v in values if v is not None), kind)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def _schema(**fields: pa.DataType) -> pa.Schema:
+    return pa.schema(list(fields.items()))
+
+
+def _open(ids: pa.Scalar, sizes: pa.Scalar, texts: pa.Scalar) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """The ids of a block's documents, where their texts end, and the joined texts."""
+    ends = np.cumsum(np.frombuffer(sizes.as_py(), np.int64) + 1) - 1
+    raw = pa.decompress(texts.as_buffer(), int(ends[-1]) + 1, "zstd", asbytes=True)
+    return np.frombuffer(ids.as_py(), np.int64), ends, raw
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """``block, ids, sizes, texts``: documents in blocks, their texts joined and compressed."""
+    limit, schema = SEGMENT_BYTES, _schema(ids=pa.binary(), sizes=pa.binary(), texts=pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, list[tuple[int, int, int, int]]] = {}
+        ids: list[int] = []
+        texts: list[bytes] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
-            rows, settled = [], []
-            for text, places in held.items():
-                anchor, first, row, start = min(places, key=lambda p: p[1:])
-                more = [p[2:] for p in places if p[1] == first and p[2:] != (row, start)]
-                rows.append((anchor, first, row, start, start + len(text), more, text))
-                settled.extend((i, r, at, at + len(text)) for _, i, r, at in places if i > first)
-            rows.extend((None, *span, None, None) for span in zip(*_merged(settled), strict=True))
-            place = pa.struct([("row", pa.int64()), ("start", pa.int64())])
-            kinds = (*[pa.int64()] * 5, pa.list_(place), pa.binary())
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            return pa.record_batch(columns, names=["anchor", "id", "row", "start", "stop", "more", "raw"])
+            sizes = np.array([len(t) for t in texts], np.int64).tobytes()
+            joined = pa.compress(b"\xff".join([*texts, b""]), "zstd", asbytes=True)
+            return _batch([(np.array(ids, np.int64).tobytes(), sizes, joined)], schema)
 
         for batch in batches:
-            for doc, row, raw, keys in zip(*batch.columns, strict=True):
-                doc, row, raw = doc.as_py(), row.as_py(), raw.as_py()
-                found, starts, stops = segments(raw)
-                at = np.flatnonzero(np.isin(found, keys.values.to_numpy()))
-                for anchor, start, stop in zip(found[at].tolist(), starts[at].tolist(), stops[at].tolist(), strict=True):
-                    held.setdefault(raw[start:stop], []).append((anchor, doc, row, start))
-                    size += stop - start
-                if size > 4 * SEGMENT_BYTES:
+            for doc, raw in zip(*batch.columns, strict=True):
+                ids.append(doc.as_py())
+                texts.append(raw.as_py())
+                size += len(texts[-1]) + 1
+                if size > limit:
                     yield flush()
-                    held.clear()
+                    ids.clear()
+                    texts.clear()
                     size = 0
-        if held:
+        if ids:
             yield flush()
 
-    return docs.join(wanted, "row").select("id", "row", "raw", "anchors").mapInArrow(run, schema)
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    # Written once, so that the blocks keep their numbers, and by number, so that joins leave them where they are.
+    packed = docs.select(doc, raw).mapInArrow(run, BLOCK)
+    return bucketed_table(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "block", "postlens_blocks")
+
 
+def shared_anchors(blocks: DataFrame, groups: int) -> DataFrame:
+    """``block, anchors, crowded``: the block's anchors that other blocks have too, and those with very many segments.
 
-def _related(texts: list[bytes]) -> list[bytes]:
-    """The texts that have a window in common with another, or twice."""
-    if not texts:
-        return []
-    sizes = np.array([len(t) for t in texts])
-    windows = _hashes(b"\xff".join(texts), LEAST)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)
-    room = np.repeat(np.cumsum(sizes + 1) - 1, sizes + 1) - np.arange(len(owner))
-    whole = np.flatnonzero(room[: len(windows)] >= LEAST)
-    _, at, uses = np.unique(windows[whole], return_inverse=True, return_counts=True)
-    return [texts[n] for n in np.unique(owner[whole[uses[at] > 1]])]
+    Anchors travel packed, in ``groups`` ranges, by their lower 32 bits. Two that
+    agree there only cause a comparison in vain.
+    """
+    crowd = CROWD
+    asked = _schema(part=pa.int32(), block=pa.int64(), anchors=pa.binary(), counts=pa.binary())
+    told = _schema(block=pa.int64(), anchors=pa.binary(), crowded=pa.binary())
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *packed in zip(*batch.columns, strict=True):
+                _, ends, raw = _open(*packed)
+                anchors, counts = np.unique(segments(raw, ends)[0], return_counts=True)
+                dealt = _dealt(_range(anchors, groups), anchors.astype(np.uint32), counts.astype(np.uint32))
+                yield _batch([(part, block.as_py(), *columns) for part, *columns in dealt], asked)
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Spans of segments that a segment of an earlier document also has."""
-    # Every text with its anchor, the smallest id that has it, and all places there.
-    kept: dict[bytes, tuple[int, int, list[tuple[int, int]]]] = {}
-    spans = []
-    rows = zip(*(table[c].to_pylist() for c in ("id", "row", "start", "anchor", "more", "raw")), strict=True)
-    for doc, row, start, anchor, more, raw in sorted(rows, key=lambda r: r[:4]):
-        here = [(row, start), *((m["row"], m["start"]) for m in more)]
-        _, first, places = kept.setdefault(raw, (anchor, doc, []))
-        if first < doc:
-            spans.extend((doc, r, at, at + len(raw)) for r, at in here)
-        else:
-            places.extend(here)
-    sharing: dict[int, list[bytes]] = {}
-    for raw, (anchor, _, _) in kept.items():
-        sharing.setdefault(anchor, []).append(raw)
-    texts = _related([t for group in sharing.values() if len(group) > 1 for t in group])
-    again = repeated(texts, [kept[t][1] for t in texts]) if texts else []
-    if again:
-        for text, start, stop in zip(*(c.tolist() for c in merge(*np.array(again, np.int64).T)), strict=True):
-            _, doc, places = kept[texts[text]]
-            spans.extend((doc, row, at + start, at + stop) for row, at in places)
-    return pa.table([pa.array(c, pa.int64()) for c in _merged(spans)], names=["id", "row", "start", "stop"])
-
-
-def _crowded(segments_: DataFrame) -> DataFrame:
-    """The same spans, from one row per window: for anchors too common for one task."""
+    def answer(table: pa.Table) -> pa.Table:
+        anchors, counts = _joined(table["anchors"], np.uint32), _joined(table["counts"], np.uint32)
+        sizes = [len(a) // 4 for a in table["anchors"].to_pylist()]
+        blocks = np.repeat(table["block"].to_numpy(), sizes)
+        order = np.argsort(anchors)
+        heads = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
+        uses = np.diff(heads, append=len(order))
+        many = np.repeat(np.add.reduceat(counts[order], heads, dtype=np.int64) > crowd, uses)
+        shared = np.repeat(uses > 1, uses)
+        rows = [(block, a, b"") for block, a in _dealt(blocks[order[shared & ~many]], anchors[order[shared & ~many]])]
+        rows += [(block, b"", a) for block, a in _dealt(blocks[order[shared & many]], anchors[order[shared & many]])]
+        return pa.Table.from_batches([_batch(rows, told)])
+
+    asks = blocks.select("block", "ids", "sizes", "texts").mapInArrow(ask, "part int, block long, anchors binary, counts binary")
+    answers = asks.groupBy("part").applyInArrow(answer, "block long, anchors binary, crowded binary")
+    return answers.groupBy("block").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("crowded").alias("crowded"))
+
+
+def shared_segments(blocks: DataFrame, anchors: DataFrame, tasks: int) -> DataFrame:
+    """What each block has to say to ``tasks`` groups: segments, windows, and the spans it found by itself."""
+    kinds = {"task": pa.int32(), "block": pa.int64()}
+    schema = _schema(**kinds, **dict.fromkeys(("ids", "starts", "sizes", "texts", "windows"), pa.binary()))
+
+    def messages(block: int, packed: list, few: list[bytes], many: list[bytes]) -> Iterator[tuple]:
+        ids, ends, raw = _open(*packed)
+        found, starts, counts, text = segments(raw, ends)
+        low = found.astype(np.uint32)
+        crowded = np.isin(low, _joined(many, np.uint32))
+        shared = crowded | np.isin(low, _joined(few, np.uint32))
+        _, number, uses = np.unique(found, return_inverse=True, return_counts=True)
+        used = shared | (uses[number] > 1)
+        found, starts, counts, crowded, shared = (c[used] for c in (found, starts, counts, crowded, shared))
+        if not len(found):
+            return
+        owner, at = np.repeat(np.arange(len(found)), counts), _runs(starts, counts)
+        windows, ids = _hashes(raw, LEAST, at), ids[text[used]]
+        later = _later(windows, ids[owner])
+        begin, size = _spans(at[later])
+        yield block % tasks, block, None, begin.tobytes(), size.tobytes(), None, None
+
+        single = crowded[owner] & ~later
+        dealt = _dealt(_range(windows[single], tasks), ids[owner[single]], at[single].astype(np.int32), windows[single])
+        for task, i, start, window in dealt:
+            yield task, block, i, start, None, None, window
+        fresh = np.add.reduceat(~later, np.cumsum(counts) - counts, dtype=np.int64) > 0
+        sent = np.flatnonzero(shared & ~crowded & fresh)
+        # In the order of their tasks, so that each one's text is a slice.
+        sent = sent[np.argsort(_range(found[sent], tasks), kind="stable")]
+        sizes = counts[sent] + LEAST - 1
+        letters = np.frombuffer(raw, np.uint8)[_runs(starts[sent], sizes)].tobytes()
+        done = 0
+        columns = ids[sent], starts[sent].astype(np.int32), sizes.astype(np.int32)
+        for task, i, start, size in _dealt(_range(found[sent], tasks), *columns):
+            stop = done + int(np.frombuffer(size, np.int32).sum())
+            yield task, block, i, start, size, pa.compress(letters[done:stop], "zstd", asbytes=True), None
+            done = stop
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, row, start, more, raw in zip(*batch.columns, strict=True):
-                windows = _hashes(raw.as_py(), LEAST).view(np.int64)
-                places = [(row.as_py(), start.as_py()), *((m["row"], m["start"]) for m in more.as_py())]
-                for r, at in places:
-                    columns = windows, np.full(len(windows), doc.as_py()), np.full(len(windows), r), np.arange(len(windows)) + at
-                    yield pa.record_batch([pa.array(c) for c in columns], names=["window", "id", "row", "start"])
-
-    windows = materialise(
-        segments_.select("id", "row", "start", "more", "raw").mapInArrow(run, "window long, id long, row long, start long"),
-        "windows",
-    )
-    first = windows.groupBy("window").agg(F.min("id").alias("first"))
-    again = windows.join(first, "window").where("id > first")
-    return again.select("id", "row", "start", (F.col("start") + LEAST).alias("stop"))
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``id, row, start, stop``: bytes in a window that also starts in a document with a smaller id.
-
-    ``docs`` has ``id``, ``row`` and ``raw``. Spans may overlap.
+            for block, *packed, few, many in zip(*batch.columns, strict=True):
+                yield _batch(list(messages(block.as_py(), packed, few.as_py() or [], many.as_py() or [])), schema)
+
+    joined = blocks.join(anchors, "block", "left")
+    return joined.select("block", "ids", "sizes", "texts", "anchors", "crowded").mapInArrow(run, MESSAGE)
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """``block, starts, sizes``: the spans found already, and those of windows that an earlier document also has."""
+    rows = list(zip(*(table[c].to_pylist() for c in ("block", "ids", "starts", "sizes", "texts", "windows")), strict=True))
+    spans = [(block, starts, sizes) for block, ids, starts, sizes, _, _ in rows if ids is None]
+    texts = [r for r in rows if r[4] is not None]
+    single = [r for r in rows if r[5] is not None]
+
+    def column(rows: list[tuple], n: int, kind: type = np.int64) -> np.ndarray:
+        return _joined([r[n] for r in rows], kind).astype(np.int64)
+
+    def text(row: tuple) -> bytes:
+        return pa.decompress(row[4], int(np.frombuffer(row[3], np.int32).sum()), "zstd", asbytes=True)
+
+    def blocks(rows: list[tuple]) -> np.ndarray:
+        return np.repeat(np.array([r[0] for r in rows], np.int64), [len(r[1]) // 8 for r in rows])
+
+    sizes = column(texts, 3, np.int32)
+    counts = sizes - LEAST + 1
+    windows = _hashes(b"".join(map(text, texts)), LEAST, _runs(np.cumsum(sizes) - sizes, counts))
+    windows = np.concatenate((windows, column(single, 5).view(np.uint64)))
+    ids = np.concatenate((np.repeat(column(texts, 1), counts), column(single, 1)))
+    later = _later(windows, ids)
+    block = np.concatenate((np.repeat(blocks(texts), counts), blocks(single)))[later]
+    at = np.concatenate((_runs(column(texts, 2, np.int32), counts), column(single, 2, np.int32)))[later]
+    for number, starts in _dealt(block, at):
+        begin, size = _spans(np.sort(np.frombuffer(starts, np.int64)))
+        spans.append((number, begin.tobytes(), size.tobytes()))
+    return pa.Table.from_batches([_batch(spans, _schema(block=pa.int64(), starts=pa.binary(), sizes=pa.binary()))])
+
+
+def repeated_spans(blocks: DataFrame, size: int) -> DataFrame:
+    """``block, starts, spans``: bytes in a window that also starts in a document with a smaller id.
+
+    ``starts`` and ``spans`` list packed positions in the block's text and
+    sizes, which may overlap. ``size`` is that of all texts.
     """
-    size = docs.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
-    anchors = materialise(shared_anchors(docs, int(size // (16 * ANCHORS)) + 1), "anchors")
-    found = materialise(shared_segments(docs, anchors), "segments")
-    open_ = found.where(F.col("raw").isNotNull())
-    totals = open_.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("raw")).alias("bytes"))
-    totals = materialise(totals.where("n > 1"), "totals")
-    counted = open_.join(totals, "anchor")
-    weight = totals.where(F.col("n") <= CROWD).agg(F.sum("bytes")).first()[0] or 0
-    task = F.pmod(F.xxhash64("anchor"), F.lit(int(weight // SEGMENT_BYTES) + 1)).alias("task")
-    few = counted.where(F.col("n") <= CROWD).select(task, "id", "row", "start", "anchor", "more", "raw")
-    compared = few.groupBy("task").applyInArrow(_compare, SPANS)
-    settled = found.where(F.col("raw").isNull()).select("id", "row", "start", "stop")
-    return settled.union(compared).union(_crowded(counted.where(F.col("n") > CROWD)))
+    anchors = shared_anchors(blocks, size // (16 * ANCHORS) + 1)
+    found = shared_segments(blocks, anchors, size // (4 * SEGMENT_BYTES) + 1)
+    spans = found.groupBy("task").applyInArrow(_compare, "block long, starts binary, sizes binary")
+    return spans.groupBy("block").agg(F.collect_list("starts").alias("starts"), F.collect_list("sizes").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -389,24 +328,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` are the bytes that are left, joined; ``n_spans`` counts the
     maximal runs removed. A NULL text is empty.
     """
-    raw = _documents(docs)
-    spans = repeated_spans(raw).groupBy("id", "row").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
-    )
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = pack(docs)
+    spans = materialise(repeated_spans(blocks, int(size)), "spans")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, raw, starts, stops in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                none = np.zeros(len(starts or ()), np.int64)
-                _, starts, stops = merge(none, np.array(starts or (), np.int64), np.array(stops or (), np.int64))
-                edges = [0, *np.stack((starts, stops), 1).ravel().tolist(), len(raw)]
-                kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((None if doc == NO_ID else doc, len(raw), len(raw) - len(kept), len(starts), kept))
-            kinds = (*[pa.int64()] * 4, pa.binary())
-            columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
-            yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    marked = raw.join(materialise(spans, "spans"), ["id", "row"], "left")
-    return marked.select("id", "raw", "starts", "stops").mapInArrow(run, schema)
+            for *packed, starts, spans in zip(*batch.columns, strict=True):
+                ids, ends, raw = _open(*packed)
+                begins = np.concatenate(([0], ends[:-1] + 1))
+                starts, spans = (_joined(c.as_py() or [], np.int32).astype(np.int64) for c in (starts, spans))
+                edges = np.bincount(starts, minlength=len(raw) + 1) - np.bincount(starts + spans, minlength=len(raw) + 1)
+                gone = np.cumsum(edges[:-1]) > 0
+                opened = np.flatnonzero(gone & ~np.concatenate(([False], gone[:-1])))
+                runs = np.bincount(np.searchsorted(begins, opened, "right") - 1, minlength=len(ids))
+                keep = ~gone
+                keep[ends] = False
+                stops = np.cumsum(keep)[ends]
+                kept = np.frombuffer(raw, np.uint8)[keep]
+                offsets = np.concatenate(([0], stops)).astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+                sizes = ends - begins
+                numbers = pa.array(ids, mask=ids == NO_ID), *map(pa.array, (sizes, sizes - np.diff(offsets), runs))
+                yield pa.record_batch([*numbers, texts], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    marked = blocks.join(spans, "block", "left")
+    return marked.select("ids", "sizes", "texts", "starts", "spans").mapInArrow(run, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlens.functions.labels import ELECTION_CUTOFF, MIN_FOLLOWERS, epoch_micros
-from postlens.runtime import exists
+from postlens.runtime import exists, unique_name, workspace
 from postlens.sources.lake import batch_files, not_rewritten
 
 # The staging layer as SQL over a raw view with the ten stored post columns.
@@ -32,6 +32,16 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
 
 
+def bucketed_table(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` as a new table bucketed by ``key``, which joins on ``key`` read without a shuffle."""
+    spark = df.sparkSession
+    namespace = unique_name(name)
+    ensure_namespace(spark, namespace, workspace(spark, namespace))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).saveAsTable(f"{namespace}.rows")
+    return spark.table(f"{namespace}.rows")
+
+
 def append_or_create(
     df: DataFrame, table: str, partition_by: Sequence[str] = ()
 ) -> None:

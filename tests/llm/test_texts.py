@@ -72,6 +72,14 @@ def test_documents_that_share_an_id_are_cut_apart(spark, crowd, monkeypatch):
     assert Counter(got) == Counter(want)
 
 
+def test_anchors_are_spread_evenly():
+    raw = "".join(random.Random(13).choices("abcdefgh", k=100_000)).encode() + b"\xff"
+    anchors, starts, counts, _ = repeats.segments(raw, np.array([100_000]))
+    assert counts.sum() == 100_000 - repeats.LEAST + 1 and (np.diff(starts) == counts[:-1]).all()
+    shares = np.bincount(repeats._range(np.unique(anchors), 8), minlength=8) / len(np.unique(anchors))
+    assert shares.max() < 0.2
+
+
 def _log10_probability(rows):
     """Prediction by partial matching straight from its definition."""
     order = ppm.ORDER
