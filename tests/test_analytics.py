@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import labels, text
-from postlens.operators import approx, graph, learn, words
+from postlens.operators import approx, graph, learn, topics, words
 from postlens.sources.tables import read_table
 
 
@@ -153,6 +153,28 @@ def test_topic_clusters_cover_every_post(spark, small_dir):
     assert {r[0] for r in topics.select("topic").distinct().collect()} <= set(range(4))
 
 
+def test_topic_mixes_are_inferred_for_many_texts_at_once():
+    rng = np.random.default_rng(3)
+    sizes, prior = np.array([3, 0, 40, 1, 7]), np.array([0.2, 0.5, 0.1])
+    words, counts = rng.gamma(1, 1, (sizes.sum(), 3)), rng.integers(1, 4, sizes.sum()).astype(float)
+    together = topics.infer(words, counts, sizes, prior)
+    # Of a text, every topic takes its words' counts on top of the prior.
+    totals = [counts[end - size : end].sum() for size, end in zip(sizes, np.cumsum(sizes), strict=True)]
+    assert np.allclose(together.sum(axis=1), prior.sum() + np.array(totals))
+    for n, end in enumerate(np.cumsum(sizes)):
+        own = slice(end - sizes[n], end)
+        assert np.allclose(topics.infer(words[own], counts[own], sizes[n : n + 1], prior)[0], together[n], atol=0.02)
+
+
+def test_texts_without_common_words_get_topics_of_their_own(spark):
+    # Posts made up for the test, from two vocabularies.
+    rows = [(f"{a} {b} {c}",) for pool in ("abcdef", "uvwxyz") for a in pool for b in pool for c in pool]
+    landed = spark.createDataFrame(rows, "twitter_text string")
+    got = learn.topic_clusters(landed, spark.createDataFrame([("the",)], "word string"), topics=2).collect()
+    assert len(got) == len(rows)
+    assert len({(r["twitter_text"][0] < "m", r["topic"]) for r in got}) == 2 == len({r["topic"] for r in got})
+
+
 def test_pagerank_with_every_author_as_node(spark):
     # Handles below are made up for the test.
     rows = [("ann", "@bob"), ("bob", "@ann"), ("cy", "quiet")]
