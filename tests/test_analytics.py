@@ -166,6 +166,18 @@ def test_topic_mixes_are_inferred_for_many_texts_at_once():
         assert np.allclose(topics.infer(words[own], counts[own], sizes[n : n + 1], prior)[0], together[n], atol=0.02)
 
 
+def test_topic_mixes_settle_where_another_step_changes_nothing():
+    rng = np.random.default_rng(5)
+    sizes, prior = rng.integers(0, 30, 3000), np.array([0.2, 0.5, 0.1, 0.3])
+    words, counts = rng.gamma(1, 1, (sizes.sum(), 4)), rng.integers(1, 4, sizes.sum()).astype(float)
+    mixes, at = topics.infer(words, counts, sizes, prior), np.cumsum(sizes) - sizes
+    for n in range(0, 3000, 50):
+        own = slice(at[n], at[n] + sizes[n])
+        share = np.exp(topics._digamma(mixes[n]))
+        step = prior + share * (words[own] * (counts[own] / (words[own] @ share))[:, None]).sum(axis=0)
+        assert np.allclose(step, mixes[n], atol=0.01)
+
+
 def test_texts_without_common_words_get_topics_of_their_own(spark):
     # Posts made up for the test, from two vocabularies.
     rows = [(f"{a} {b} {c}",) for pool in ("abcdef", "uvwxyz") for a in pool for b in pool for c in pool]

@@ -101,6 +101,16 @@ def test_topic_features_keep_rare_words_and_drop_listed_ones(spark):
     assert {r["twitter_text"]: sum(r["counts"].values) for r in features} == {"the once": 1, "the": 0, "once the once": 2}
 
 
+def test_topic_features_do_not_depend_on_the_length_of_the_stop_list(spark):
+    landed = spark.createDataFrame([("u", _at(9), t) for t in ("the once", "the", "a b a", "", None)], LANDED)
+    stops = spark.createDataFrame([("the",), ("b",), (None,)], "word string")
+    looked_up, joined = (
+        {r["twitter_text"]: r["counts"] for r in learn.word_features(landed, stops, most).collect()} for most in (2, 1)
+    )
+    assert looked_up == joined
+    assert {t: sum(c.values) for t, c in joined.items()} == {"the once": 1, "the": 0, "a b a": 2, "": 0}
+
+
 def test_one_dominant_text_does_not_fill_the_training_set(spark):
     lexicon = spark.createDataFrame([("good", "polar", 50), ("bad", "polar", -50)], LEXICON)
     texts = ["good day"] * 900 + [f"{'good' if n % 2 else 'bad'} item{chr(97 + n % 26)} {n}" for n in range(100)]
