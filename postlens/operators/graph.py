@@ -58,7 +58,7 @@ def mention_edges(landed: DataFrame) -> DataFrame:
 
 
 class RoundStore:
-    """Where PageRank keeps each round: checkpoints, or tables bucketed by a key."""
+    """Where iterative jobs keep their rounds: checkpoints, or tables bucketed by a key."""
 
     def __init__(self, spark: SparkSession, bucketed: bool):
         self.spark = spark

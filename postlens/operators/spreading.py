@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text
+from postlens.operators.graph import RoundStore
 from postlens.operators.sizing import broadcast_if_small
 from postlens.operators.wording import WORD_OR_CONTRACTION, find_words
 from postlens.runtime import cut_lineage, materialise
@@ -40,8 +41,10 @@ def spread_scores(landed: DataFrame, lexicon: DataFrame, tolerance: float = TOLE
     """
     cleaned = landed.where("twitter_text is not null").select(text.clean_text("twitter_text").alias("cleaned")).distinct()
     words_of = F.array_distinct(find_words(F.col("cleaned"), WORD_OR_CONTRACTION))
-    # Written once, so that the texts keep their numbers.
+    # Written before they are dealt to buckets, so that the texts keep their numbers.
     texts = materialise(cleaned.select(F.monotonically_increasing_id().alias("text"), words_of.alias("words")), "texts")
+    store = RoundStore(landed.sparkSession, bucketed=True)
+    texts = store.keep(texts.repartition(store.buckets, "text"), "text")
     links = texts.select("text", F.explode("words").alias("word"))
     weights = lexicon.where("kind = 'polar' and weight is not null").select("word", (F.col("weight") / 100).alias("weight"))
     words = cut_lineage(links.groupBy("word").agg(F.count(F.lit(1)).alias("texts")).join(weights, "word", "left"))

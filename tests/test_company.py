@@ -51,6 +51,22 @@ def test_coordinated_accounts_equal_a_search_over_all_posts(spark):
     assert coordination.coordinated_accounts(spark.createDataFrame([], LANDED)).count() == 0
 
 
+def test_a_round_of_spreading_leaves_the_texts_where_they_are(spark, monkeypatch):
+    plans, walk = [], spreading._walk
+
+    def watched(*given):
+        walked = walk(*given)
+        plans.append(walked._jdf.queryExecution().executedPlan().toString())
+        return walked
+
+    monkeypatch.setattr(spreading, "_walk", watched)
+    landed = spark.createDataFrame([("u", START, f"good w{chr(97 + n)} day") for n in range(9)], LANDED)
+    spreading.spread_scores(landed, spark.createDataFrame([("good", "polar", 50)], LEXICON)).collect()
+    assert plans
+    for plan in plans:
+        assert "hashpartitioning(word#" in plan and "hashpartitioning(text#" not in plan
+
+
 def test_spread_scores_solve_their_equations(spark):
     rng = random.Random(2)
     listed = {"good": 0.8, "bad": -0.6}
