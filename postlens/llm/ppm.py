@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from postlens.runtime import materialise
 
@@ -33,8 +32,11 @@ SYMBOLS = 256
 EDGE = b"\xff"
 # Runs of bytes and words that are sent out with their values; each takes 16 bytes.
 SENT = 2_000_000
-# Distinct entries that a task gathers before it passes them on.
+# Entries that a task gathers before it sums them up, and then passes on if most are distinct.
 GATHERED = 2_000_000
+# What separates words, by byte, and the first bytes of a number in little-endian order.
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 RUN, WORD = 0, 1
 
 
@@ -45,40 +47,86 @@ def runs(raw: bytes) -> np.ndarray:
     return (windows & np.uint64((1 << 8 * (ORDER + 1)) - 1)).astype(np.int64)
 
 
-def tokens(raw: bytes) -> list[int]:
-    """Hashes of a text's words and of its end."""
-    return [h - (1 << 63) for h in map(xxh3_64_intdigest, [*raw.split(), b""])]
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Each number's bits spread over a whole 64-bit number, one to one."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def tokens(raw: bytes) -> np.ndarray:
+    """Hashes of a text's words and of its end, which is 0.
+
+    A word's hash is the sum over its blocks of eight bytes, each mixed with its place.
+    """
+    framed = b" " + raw + b" " * 8
+    blank = BLANK[np.frombuffer(framed, np.uint8)]
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, stops = edges[::2], edges[1::2]
+    blocks = (stops - starts + 7) // 8
+    hashes = np.zeros(len(starts) + 1, np.int64)
+    if len(starts):
+        first = np.cumsum(blocks) - blocks
+        offset = 8 * (np.arange(blocks.sum()) - np.repeat(first, blocks))
+        at = np.repeat(starts, blocks) + offset
+        size = np.minimum(np.repeat(stops, blocks) - at, 8)
+        data = np.ndarray(len(framed) - 7, "<u8", framed, 0, (1,))[at] & FIRST[size]
+        place = (offset + size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes[:-1] = np.add.reduceat(_mixed(_mixed(data) + place), first).view(np.int64)
+    return hashes
 
 
 def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").lower()
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key starts among sorted ones."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+
+
 class _Tally:
     """Sums of uses, in training and in all, by key."""
 
     def __init__(self, kind: int):
         self.kind, self.parts, self.size = kind, [], 0
-
-    def add(self, keys: np.ndarray, uses: np.ndarray, train: bool) -> None:
-        self.parts.append((keys, uses, uses * train))
-        self.size += len(keys)
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.fresh: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray, train: bool) -> None:
+        self.fresh[train].append(keys)
+        self.waiting += len(keys)
+
+    def _count(self) -> None:
+        """Count the keys added since the last time; sorting them is the fastest way."""
+        for train, added in self.fresh.items():
+            if added:
+                keys = np.sort(np.concatenate(added))
+                starts = _starts(keys)
+                uses = np.diff(starts, append=len(keys))
+                self.parts.append((keys[starts], uses, uses * train))
+                self.size += len(starts)
+                added.clear()
+        self.waiting = 0
+
+    def _merge(self) -> None:
         keys, uses, train = (np.concatenate(c) for c in zip(*self.parts, strict=True))
-        keys, at = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(at, x).astype(np.int64) for x in (uses, train)]
-        self.parts, self.size = [(keys, *sums)], len(keys)
-        return self.parts[0]
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = _starts(keys)
+        self.parts = [(keys[starts], *(np.add.reduceat(x[order], starts) for x in (uses, train)))]
+        self.size = len(starts)
 
     def rows(self, least: int) -> Iterator[pa.RecordBatch]:
         """Merge once enough has come together; pass on what stays distinct."""
+        if self.waiting > least:
+            self._count()
         if self.size > least:
-            keys, uses, train = self.merged()
-            if 2 * len(keys) > least:
+            self._merge()
+            if 2 * self.size > least:
+                columns = [np.full(self.size, self.kind, np.int32), *self.parts[0]]
                 self.parts, self.size = [], 0
-                kind = np.full(len(keys), self.kind, np.int32)
-                yield pa.record_batch([pa.array(c) for c in (kind, keys, uses, train)], names=["kind", "key", "uses", "train"])
+                yield pa.record_batch([pa.array(c) for c in columns], names=["kind", "key", "uses", "train"])
 
 
 def gather(texts: DataFrame) -> DataFrame:
@@ -92,8 +140,8 @@ def gather(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text, train in zip(*batch.columns, strict=True):
                 raw = _raw(text.as_py())
-                for tally, keys in zip(tallies, (runs(raw), np.array(tokens(raw), np.int64)), strict=True):
-                    tally.add(*np.unique(keys, return_counts=True), train.as_py())
+                for tally, keys in zip(tallies, (runs(raw), tokens(raw)), strict=True):
+                    tally.add(keys, train.as_py())
                     yield from tally.rows(GATHERED)
         for tally in tallies:
             yield from tally.rows(0)
@@ -168,8 +216,8 @@ def probabilities(counted: DataFrame) -> DataFrame:
 class Table:
     """Values by key: all of them in ``rows``, the most used ones also in ``sent``.
 
-    ``sent`` holds at most as many as asked for, as sorted keys and their
-    values; ``whole`` tells whether that is the entire table.
+    ``sent`` holds at most as many as asked for, as keys and their values;
+    ``whole`` tells whether that is the entire table.
     """
 
     def __init__(self, rows: DataFrame, sent: int):
@@ -182,21 +230,49 @@ class Table:
             least -= 1
             total += counts.get(least, 0)
         self.whole = total == sum(counts.values())
-        top = rows.where(size >= least).select("key", "value").toArrow()
-        keys, values = (c.to_numpy() for c in top.columns)
-        order = np.argsort(keys)
+        top = rows.where(size >= least).select("key", "value", size.alias("size")).toArrow()
+        keys, values, sizes = (c.to_numpy() for c in top.columns)
+        # Entries in frequent use lie close together, which memory rewards.
+        order = np.argsort(-sizes, kind="stable")
         self.sent = keys[order], values[order]
 
 
-def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
-    """The sum of the keys' values and how many are in the table; the others, and their uses."""
-    # Sorted keys are looked up near each other, which memory rewards.
-    keys, uses = np.unique(keys, return_counts=True)
-    if not len(table[0]):
-        return 0.0, 0, keys, uses
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    known = table[0][at] == keys
-    return float(table[1][at[known]] @ uses[known]), int(uses[known].sum()), keys[~known], uses[~known]
+class Lookup:
+    """Finds the values of many keys at a time, by hashing."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys, values
+        bits = max(4, (2 * len(keys)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.slots = np.full(1 << bits, -1, np.int32)
+        left, (place, step) = np.arange(len(keys), dtype=np.int32), self._place(keys)
+        while len(left):
+            free = self.slots[place] < 0
+            self.slots[place[free]] = left[free]
+            lost = self.slots[place] != left
+            left, step = left[lost], step[lost]
+            place = place[lost] + step & self.last
+
+    def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first slot of every key, and how far the next ones are apart."""
+        mixed = _mixed(keys.view(np.uint64))
+        return (mixed >> self.shift).view(np.int64), (mixed & np.uint64(self.last) | np.uint64(1)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
+        """The sum of the keys' values and how many are known; the other keys, and their uses."""
+        if not len(self.keys):
+            return 0.0, 0, *np.unique(keys, return_counts=True)
+        place, step = self._place(keys)
+        at = self.slots[place]
+        left = np.flatnonzero((self.keys[at] != keys) & (at >= 0))
+        place, step = place[left], step[left]
+        while len(left):
+            place = place + step & self.last
+            at[left] = here = self.slots[place]
+            going = (self.keys[here] != keys[left]) & (here >= 0)
+            left, place, step = left[going], place[going], step[going]
+        known = at >= 0
+        return float(self.values[at[known]].sum()), int(known.sum()), *np.unique(keys[~known], return_counts=True)
 
 
 def score(texts: DataFrame, sent: int = SENT) -> DataFrame:
@@ -225,22 +301,23 @@ def score(texts: DataFrame, sent: int = SENT) -> DataFrame:
     sums = "n_tokens long, n_known long, words double, runs double, rare array<struct<kind: int, key: long, uses: long>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (run_values, word_values), all_words = shared.value
-        rare_kind = pa.list_(pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("uses", pa.int64())]))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_kind)
+        sent, all_words = shared.value
+        likely, frequent = (Lookup(*table) for table in sent)
         for batch in batches:
-            rows = []
+            rows, rare, ends = [], [], [0]
             for text in batch.column(0):
                 raw = _raw(text.as_py())
-                words = np.array(tokens(raw), np.int64)
-                likely, _, *rare_runs = _find(run_values, runs(raw))
-                known, n_known, *rare_words = _find(word_values, words)
-                rare = []
-                for kind, found in ((RUN, rare_runs), (WORD, ((), ()) if all_words else rare_words)):
-                    for key, uses in zip(*found, strict=True):
-                        rare.append({"kind": kind, "key": int(key), "uses": int(uses)})
-                rows.append((len(words), n_known, known, likely, rare))
-            columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
+                words = tokens(raw)
+                run_sum, _, *rare_runs = likely.find(runs(raw))
+                word_sum, n_known, *rare_words = frequent.find(words)
+                found = [(RUN, *rare_runs)] + ([] if all_words else [(WORD, *rare_words)])
+                rare += [(np.full(len(keys), kind, np.int32), keys, uses) for kind, keys, uses in found]
+                ends.append(ends[-1] + sum(len(keys) for _, keys, _ in found))
+                rows.append((len(words), n_known, word_sum, run_sum))
+            if not rows:
+                continue
+            lists = pa.StructArray.from_arrays([np.concatenate(c) for c in zip(*rare, strict=True)], ["kind", "key", "uses"])
+            columns = [*map(pa.array, zip(*rows, strict=True)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lists)]
             names = ["n_tokens", "n_known", "words", "runs", "rare"]
             yield pa.record_batch([*batch.columns[1:], *columns], names=[*kept, *names])
 

@@ -121,6 +121,23 @@ def test_scores_equal_the_definition(spark, sent):
         assert got[i]["n_known"] == sum(w in counts for w in words[i])
 
 
+def test_words_and_runs_are_told_apart():
+    rng = np.random.default_rng(1)
+    words = [bytes(rng.choice(list(b"ab\0\xc3"), n).tolist()) for n in rng.integers(1, 30, 5000)]
+    words += [b"a" * n for n in range(1, 40)]
+    text = b"\t ".join(words) + b"\n"
+    hashes = ppm.tokens(text).tolist()
+    assert len(hashes) == len(words) + 1 and hashes[-1] == ppm.tokens(b"")[0]
+    assert len(set(zip(hashes, [*words, b""], strict=True))) == len(set(hashes)) == len({*words, b""})
+
+    # A table that lacks some of the keys asked for.
+    keys = np.unique(ppm.runs(text))
+    some, values = keys[::3], np.arange(len(keys[::3])) / 7
+    total, known, others, uses = ppm.Lookup(some, values).find(np.concatenate([keys, keys[:9]]))
+    assert math.isclose(total, values.sum() + values[:3].sum()) and known == len(some) + 3
+    assert set(others) == set(keys) - set(some) and uses.sum() == len(keys) + 9 - known
+
+
 def test_scores_of_an_empty_table(spark):
     assert ppm.score(spark.createDataFrame([], "doc_id long, text string, train boolean")).collect() == []
 
