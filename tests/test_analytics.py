@@ -146,6 +146,20 @@ def test_classifier_holdout_accuracy(spark, mid_dir):
     assert {r[0] for r in predictions.select("predicted").distinct().collect()} <= {-1, 0, 1}
 
 
+def test_classifier_prepares_posts_once_and_predicts_as_the_model_does(spark):
+    # Invented posts, an empty one among them.
+    texts = ["good calm vote", "bad vote", "the vote", "", "very good", "not good at all", "bad bad queue", "calm queue"]
+    landed = spark.createDataFrame([(t,) for t in texts * 3] + [(None,)], "twitter_text string")
+    words = [("good", "polar", 70), ("calm", "polar", 30), ("bad", "polar", -70)]
+    lexicon = spark.createDataFrame(words, "word string, kind string, weight int")
+    predictions, _ = learn.classify(landed, lexicon)
+    assert "regexp" not in predictions._jdf.queryExecution().optimizedPlan().toString()
+    featured = learn.with_features(learn.sentiment_dataset(landed, lexicon))
+    model = learn.fit_classifier(featured)
+    want = model.transform(featured).select("twitter_text", (F.col("prediction") - 1).cast("int"))
+    assert sorted(map(tuple, predictions.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_topic_clusters_cover_every_post(spark, small_dir):
     landed = read_table(spark, small_dir, "lake_batches")
     topics = learn.topic_clusters(landed, read_table(spark, small_dir, "stop_words"), topics=4)
