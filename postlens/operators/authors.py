@@ -6,9 +6,9 @@ one for an influencer. The mean is computed with a grouped aggregate, which
 Spark pre-aggregates inside each map task, so one prolific author costs one
 partial row per task rather than a single oversized group. The labels then
 join back to the posts; adaptive execution broadcasts the (one row per author)
-side when it is small and splits a skewed author's partition when it is not.
-It splits only joins whose sides were both dealt for the join, so the join also
-compares a hash of the name, which the labels were not grouped by.
+side when it is small. When it is not, the posts of a busy author are dealt over
+several slices, each of which gets the author's label, so that no task holds
+them all.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions import labels
 
+# Posts of one author, about, that a task labels together.
+SLICE_POSTS = 100_000
+
 
 def with_influencer_index(
     posts: DataFrame, min_followers: int = labels.MIN_FOLLOWERS
@@ -42,12 +45,25 @@ def author_influence(posts: DataFrame, min_followers: int = labels.MIN_FOLLOWERS
     )
 
 
-def join_author_labels(posts: DataFrame, authors: DataFrame) -> DataFrame:
+def join_author_labels(posts: DataFrame, authors: DataFrame, slice_posts: int = SLICE_POSTS) -> DataFrame:
     """Attach ``user_is_influencer`` by exact username; NULL usernames drop out."""
-    known = authors.select(F.col("username").alias("_author"), "user_is_influencer")
-    name, author = F.col("username"), F.col("_author")
-    same = (name == author) & (F.xxhash64(name) == F.xxhash64(author))
-    return posts.join(known, same).select(*posts.columns, "user_is_influencer")
+    # At most one author per ``slice_posts`` rows is busy, so few are broadcast.
+    busy = (
+        posts.groupBy(F.col("username").alias("_busy"))
+        .agg(F.ceil(F.count(F.lit(1)) / slice_posts).alias("_slices"))
+        .where(F.col("_busy").isNotNull() & (F.col("_slices") > 1))
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+    known = (
+        authors.select(F.col("username").alias("_author"), "user_is_influencer")
+        .join(F.broadcast(busy), F.col("_author") == F.col("_busy"), "left")
+        .select("_author", "user_is_influencer", F.explode(F.sequence(F.lit(0), slices - 1)).alias("_part"))
+    )
+    dealt = posts.join(F.broadcast(busy), F.col("username") == F.col("_busy"), "left").select(
+        *posts.columns, F.pmod(F.xxhash64(*posts.columns), slices).alias("_slice")
+    )
+    same = (F.col("username") == F.col("_author")) & (F.col("_slice") == F.col("_part"))
+    return dealt.join(known, same).select(*posts.columns, "user_is_influencer")
 
 
 def label_changes(

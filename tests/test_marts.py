@@ -230,3 +230,21 @@ def test_reports_on_hand_made_posts(spark):
         ("Non-influencer", "Neutral", 1, 1, 1),
         ("Non-influencer", "Positive", 1, None, None),
     ]
+
+
+def test_busy_author_is_dealt_over_slices(spark):
+    # Without adaptive execution nothing but the slices divides an author.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = [_post(CUT, f"text {i}", "busy" if i % 5 else f"u{i}") for i in range(2_000)]
+    posts = _posts(spark, rows)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = authors.join_author_labels(posts, authors.author_influence(posts), slice_posts=100)
+        tasks = joined.where("username = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+        assert joined.drop("user_is_influencer").exceptAll(posts).isEmpty()
+        assert joined.count() == len(rows)
+        assert max(r["count"] for r in tasks) < 1_200
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
