@@ -41,9 +41,9 @@ from tokenizers import Tokenizer
 
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
-BLOCK = 4096
-# Words whose ids a worker remembers, about, without the punctuation after them.
-REMEMBERED = 500_000
+BLOCK = 512
+# Words whose ids a worker remembers, about.
+REMEMBERED = 800_000
 # Bytes of text whose words are split, and words that are encoded, at a time.
 SPLIT_BYTES = 4 << 20
 JOINED = 20_000
@@ -78,6 +78,8 @@ class Crc32c:
         for _ in range(BLOCK):
             moved = _after_zero_byte(moved, table)
         self.shifts = moved.tolist()
+        self.places = self.places.ravel()
+        self.rows = np.arange(BLOCK) * 256
 
     def masked(self, data: bytes) -> int:
         """The masked checksum of ``data``."""
@@ -94,13 +96,12 @@ class Crc32c:
             seed = 0xFFFFFFFF >> (8 * len(data))
             padded[start:] ^= 0xFF
         crc = 0
-        for block in padded.reshape(count, BLOCK):
-            shifted = 0
+        # Zeros in front add nothing.
+        blocks = self.places.take(padded.reshape(count, BLOCK) + self.rows)
+        for block in np.bitwise_xor.reduce(blocks, axis=1).tolist():
             for i in range(4):
-                shifted ^= self.shifts[i][crc >> (8 * i) & 0xFF]
-            first = BLOCK - size if count == 1 else 0
-            rows = np.arange(first, BLOCK)
-            crc = shifted ^ int(np.bitwise_xor.reduce(self.places[rows, block[first:]]))
+                block ^= self.shifts[i][crc >> (8 * i) & 0xFF]
+            crc = block
         crc ^= seed ^ 0xFFFFFFFF
         return (((crc >> 15) | (crc << 17)) + MASK_DELTA) & 0xFFFFFFFF
 
@@ -125,9 +126,9 @@ class Encoder:
         self.added = [token.content.encode() for token in added]
         self.splits = self._splits_punctuation()
         self.special = re.compile(b"|".join(map(re.escape, self.added)) or b"(?!)")
-        self.plain_letters = self.ignores_case and self._keeps(string.ascii_lowercase)
-        self.known: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {b"": b""}
+        self.letters = self._letters()
+        self.lettered = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)")
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str | None], end: int) -> Iterator[bytes]:
         """The ids of every text and then the id ``end``, as bytes; a NULL text is empty."""
@@ -138,28 +139,29 @@ class Encoder:
         for some in _slices(raw):
             split = [text.split() for text in some]
             if len(self.known) > REMEMBERED:
-                self.known.clear()
+                self.known = {b"": b""}
             self._learn(set().union(*split).difference(self.known))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + last
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of new words, encoding only what is new in them."""
-        if len(self.stems) > REMEMBERED:
-            self.stems = {b"": b""}
-        parts = [self._parts(word) for word in words]
-        new = set(chain.from_iterable(parts)).difference(self.stems)
-        if self.plain_letters:
-            tokenize, kind = self.tokenizer.model.tokenize, self.kind
-            letters = [w for w in new if w.isalpha()]
-            self.stems.update((w, array(kind, [t.id for t in tokenize(w.decode())]).tobytes()) for w in letters)
-            new.difference_update(letters)
-        rest = list(new)
+        ended = [word for word in words if word[-1] in PUNCTUATION]
+        parts = [self._parts(word) for word in ended]
+        new = words.difference(ended).union(chain.from_iterable(parts)).difference(self.known)
+        tokenize, kind, known = self.tokenizer.model.tokenize, self.kind, self.known
+        rest = []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            if self.lettered.fullmatch(text):
+                text = text if text.isascii() else text.translate(self.letters)
+                known[word] = array(kind, [t.id for t in tokenize(text)]).tobytes()
+            else:
+                rest.append((word, text))
         for at in range(0, len(rest), JOINED):
-            some = rest[at : at + JOINED]
-            self.stems.update(zip(some, self._ids([w.decode("utf-8", "replace") for w in some]), strict=True))
-        stems = self.stems
-        self.known.update((w, stems[a] + stems[b]) for w, (a, b) in zip(words, parts, strict=True))
+            some, texts = zip(*rest[at : at + JOINED], strict=True)
+            known.update(zip(some, self._ids(list(texts)), strict=True))
+        known.update((word, known[a] + known[b]) for word, (a, b) in zip(ended, parts, strict=True))
 
     def _parts(self, word: bytes) -> tuple[bytes, bytes]:
         """A word and the punctuation after it; all in the first part unless they are encoded apart."""
@@ -168,12 +170,19 @@ class Encoder:
             return word, b""
         return stem, word[len(stem) :]
 
-    def _keeps(self, letters: str) -> bool:
-        """Whether a word of these letters reaches the vocabulary's merges as it is."""
+    def _letters(self) -> dict[int, str]:
+        """Small Latin letters, each as it reaches the vocabulary's merges; none if words of them don't stay whole."""
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if normal is None or split is None or normal.normalize_str(letters) != letters:
-            return False
-        return [piece for piece, _ in split.pre_tokenize_str(letters)] == [letters]
+        if normal is None or split is None or not self.ignores_case:
+            return {}
+        found = {}
+        for letter in filter(str.isalpha, map(chr, range(ord("a"), 0x250))):
+            pieces = split.pre_tokenize_str(letter)
+            if normal.normalize_str(letter) == letter and len(pieces) == 1:
+                found[ord(letter)] = pieces[0][0]
+        word = "".join(map(chr, found))
+        whole = normal.normalize_str(word) == word and [p for p, _ in split.pre_tokenize_str(word)] == ["".join(found.values())]
+        return found if whole and all(found.get(ord(c)) == c for c in string.ascii_lowercase) else {}
 
     def _splits_punctuation(self) -> bool:
         """Whether punctuation after a letter or digit always starts a new token."""

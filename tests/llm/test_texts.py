@@ -204,7 +204,7 @@ def _crc32c(data):
 
 def test_masked_checksums():
     assert _crc32c(b"123456789") == 0xE3069283  # the check value of CRC-32C
-    for size in (0, 1, 3, 4, 8, 4095, 4096, 4097, 9000):
+    for size in (0, 1, 3, 4, 8, 511, 512, 513, 4095, 4096, 4097, 9000):
         data, crc = random.Random(size).randbytes(size), records.Crc32c()
         plain = _crc32c(data)
         assert crc.masked(data) == ((plain >> 15 | plain << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -262,3 +262,13 @@ def test_words_and_their_punctuation_encode_like_whole_texts():
         got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts, 1)]
         whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
         assert got == [[*w.ids, 1] for w in whole]
+
+
+def test_words_of_latin_letters_skip_the_splitting_of_texts():
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    encoder = records.Encoder(tokenizer)
+    assert {ord(c) for c in "az\u00e9\u00fc\u00df\u0142"} <= set(encoder.letters)
+    letters = [chr(c) for c in range(ord("A"), 0x250) if chr(c).isalpha()]
+    words = [f"{a}{b}e{a}" for a, b in zip(letters, letters[7:], strict=False)]  # made up
+    got = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(words, 1)]
+    assert got == [[*w.ids, 1] for w in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
