Remove repeated core mart rows where author labels are joined, for sentiment_word_shift

Symptom: sentiment_word_shift shuffled every post twice, text included: once to join the author labels, once to find repeated rows.
Evidence: on 0.03 GB of posts these two shuffles wrote 56 and 64 of 138 MB.
Fix: equal posts of an author now go to the same partition for the label join, where repeats are removed in place. Busy authors are dealt over slices of at most a quarter of an even partition. All core mart reports share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 426 s, shuffle 1.38 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.41 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 390 -> 470 MB; at 6 GB of input CPU 1617 -> 1437 s, shuffle 8.40 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.43 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 508 -> 604 MB; with hot keys, at 1 GB of input CPU 445 -> 391 s, shuffle 1.37 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 405 -> 470 MB.

@@ -13,6 +13,8 @@ them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from postlens.functions import labels
 
 # Posts of one author, about, that a task labels together.
 SLICE_POSTS = 100_000
+# Slices of busy authors that make up an evenly filled partition.
+SLICES_PER_PARTITION = 4
 
 
 def with_influencer_index(
@@ -45,14 +49,26 @@ def author_influence(posts: DataFrame, min_followers: int = labels.MIN_FOLLOWERS
     )
 
 
-def join_author_labels(posts: DataFrame, authors: DataFrame, slice_posts: int = SLICE_POSTS) -> DataFrame:
-    """Attach ``user_is_influencer`` by exact username; NULL usernames drop out."""
-    # At most one author per ``slice_posts`` rows is busy, so few are broadcast.
-    busy = (
-        posts.groupBy(F.col("username").alias("_busy"))
-        .agg(F.ceil(F.count(F.lit(1)) / slice_posts).alias("_slices"))
-        .where(F.col("_busy").isNotNull() & (F.col("_slices") > 1))
-    )
+def join_author_labels(
+    posts: DataFrame, authors: DataFrame, slice_posts: int = SLICE_POSTS, together: Sequence[str] = ()
+) -> DataFrame:
+    """Attach ``user_is_influencer`` by exact username; NULL usernames drop out.
+
+    With columns in ``together``, an author's posts that are equal in them get the
+    same ``author_slice``, which is then kept. Posts are shuffled by ``username``
+    and ``author_slice``, so grouping by both and more needs no further shuffle.
+    """
+    named = posts.where(F.col("username").isNotNull())
+    counts = named.groupBy(F.col("username").alias("_busy")).agg(F.count(F.lit(1)).alias("_posts"))
+    most = F.lit(slice_posts)
+    if together:
+        # Adaptive execution can't split partitions that are grouped in place, so slices
+        # are also kept to a part of an even partition.
+        parts = SLICES_PER_PARTITION * int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = counts.crossJoin(F.broadcast(counts.agg(F.sum("_posts").alias("_all"))))
+        most = F.least(most, F.ceil(F.col("_all") / parts))
+    # At most one author per slice's worth of rows is busy, so few are broadcast.
+    busy = counts.select("_busy", F.ceil(F.col("_posts") / most).alias("_slices")).where("_slices > 1")
     slices = F.coalesce("_slices", F.lit(1))
     known = (
         authors.select(F.col("username").alias("_author"), "user_is_influencer")
@@ -60,10 +76,13 @@ def join_author_labels(posts: DataFrame, authors: DataFrame, slice_posts: int =
         .select("_author", "user_is_influencer", F.explode(F.sequence(F.lit(0), slices - 1)).alias("_part"))
     )
     dealt = posts.join(F.broadcast(busy), F.col("username") == F.col("_busy"), "left").select(
-        *posts.columns, F.pmod(F.xxhash64(*posts.columns), slices).alias("_slice")
+        *posts.columns, F.pmod(F.xxhash64(*(together or posts.columns)), slices).alias("author_slice")
     )
-    same = (F.col("username") == F.col("_author")) & (F.col("_slice") == F.col("_part"))
-    return dealt.join(known, same).select(*posts.columns, "user_is_influencer")
+    same = (F.col("username") == F.col("_author")) & (F.col("author_slice") == F.col("_part"))
+    if not together:
+        return dealt.join(known, same).select(*posts.columns, "user_is_influencer")
+    # The posts are to be grouped in place: hashing the few short author rows spares sorting them.
+    return dealt.join(known.hint("shuffle_hash"), same).select(*posts.columns, "user_is_influencer", "author_slice")
 
 
 def label_changes(

@@ -248,3 +248,25 @@ def test_busy_author_is_dealt_over_slices(spark):
     finally:
         for k in settings:
             spark.conf.unset(k)
+
+
+def test_core_mart_finds_repeats_of_a_busy_author(spark):
+    # The author has enough posts for several slices. Each comes twice, with other
+    # follower counts and with a flag and a code that read as the same labels.
+    n = 2 * authors.SLICE_POSTS
+    posts = spark.range(2 * n).select(
+        F.lit(CUT).alias("datetime"),
+        F.when(F.col("id") % n > 0, F.concat(F.lit("text "), F.col("id") % n)).alias("twitter_text"),
+        F.lit("busy").alias("username"),
+        F.when(F.col("id") < n, False).alias("user_is_verified"),
+        F.col("id").alias("number_of_followers"),
+        F.lit(1).cast("long").alias("number_of_following"),
+        F.lit(None).cast("long").alias("number_of_replies"),
+        F.lit(None).cast("long").alias("number_of_retweet_count"),
+        F.lit(1).cast("long").alias("number_of_tweet_like"),
+        F.when(F.col("id") < n, "-1").alias("tweet_sentiment"),
+    )
+    core = mart.core_mart(posts)
+    assert core.columns == mart.MART_COLUMNS
+    found = core.agg(F.count(F.lit(1)), F.count_distinct("twitter_text"), F.count_if(F.col("twitter_text").isNull())).first()
+    assert tuple(found) == (n, n - 1, 1)

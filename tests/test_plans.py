@@ -34,6 +34,18 @@ def test_core_mart_has_no_window_over_authors(spark, small_dir):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_core_mart_shuffles_posts_once(spark, small_dir):
+    # Repeats are removed where the author labels were joined, so no shuffle compares whole rows.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(mart.core_mart(read_table(spark, small_dir, "post_store")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("twitter_text" in line for line in shuffles), plan
+
+
 def test_day_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(jobs.filter_post_day(spark, small_dir, dt.date(2023, 2, 25)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
