Count posts per time step before they meet the periods in event_sentiment

Symptom: event_sentiment shuffled nearly one row per post to count posts per instant, as few posts share an instant.
Evidence: on 0.03 GB of posts, 770,150 of about 808,000 distinct posts were left after this counting and wrote 8 MB.
Fix: posts are counted per longest step of time that no period starts or ends within, a day or more for whole-day events. The counts per event are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 248 s, shuffle 1.45 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 390 -> 403 MB; at 6 GB of input CPU 1016 -> 642 s, shuffle 8.85 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.43 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 508 -> 537 MB; with hot keys, at 1 GB of input CPU 303 -> 219 s, shuffle 1.45 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 405 -> 403 MB.

@@ -47,9 +47,14 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def floor_time(ts: Column | str, unit: int) -> Column:
+    """Timestamp rounded down to a multiple of ``unit`` microseconds since the epoch."""
+    return F.timestamp_micros(_floor_micros(_col(ts), unit))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
-    return F.timestamp_micros(_floor_micros(_col(ts), MICROS_PER_HOUR))
+    return floor_time(ts, MICROS_PER_HOUR)
 
 
 def verified_label(flag: Column | str) -> Column:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from postlens.functions import labels
 
@@ -41,8 +43,11 @@ def event_sentiment(core: DataFrame, periods: Sequence[Period] = ELECTION_EVENTS
     spark = core.sparkSession
     spans = [(e, side, s, t) for e, start, end in periods for side, s, t in (("", start, end), ("_before", start - (end - start), start))]
     events = spark.createDataFrame(spans, "event string, side string, start timestamp, end timestamp")
-    # Posts are counted per instant and label first, however many periods they fall in.
-    counts = core.groupBy("date_of_tweet", "tweet_sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    # Every period starts and ends on a multiple of ``step``, so posts of the same step fall in the
+    # same periods. They are counted per step and label first, however many periods that are.
+    step = math.gcd(*[TimestampType().toInternal(t) for _, _, start, end in spans for t in (start, end)]) or 1
+    time = labels.floor_time("date_of_tweet", step).alias("date_of_tweet")
+    counts = core.groupBy(time, "tweet_sentiment").agg(F.count(F.lit(1)).alias("rows"))
     met = within_periods(counts, "date_of_tweet", events)
 
     def total(side: str, label: str | None = None):

@@ -58,6 +58,26 @@ def test_event_sentiment_equals_counting_by_hand(spark, small_dir):
             assert found[event][f"negative_share{side}"] == pytest.approx(share)
 
 
+def test_event_posts_are_counted_before_they_meet_the_periods(spark, monkeypatch):
+    met, counted = periods.within_periods, []
+
+    def watched(rows, *args):
+        counted.append(rows.count())
+        return met(rows, *args)
+
+    monkeypatch.setattr(periods, "within_periods", watched)
+    start, day, tick = dt.datetime(1969, 12, 31, tzinfo=dt.timezone.utc), dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    rows = [(start + i * dt.timedelta(minutes=1), "Positive" if i % 2 else "Neutral") for i in range(2 * 1440)] + [(None, "Positive")]
+    core = spark.createDataFrame(rows, "date_of_tweet timestamp, tweet_sentiment string")
+    whole = periods.event_sentiment(core, [("second day", start + day, start + 2 * day)]).collect()
+    assert [tuple(r) for r in whole] == [("second day", 1440, 0.5, 0.0, 1440, 0.5, 0.0)]
+    # Two days with two labels, and the posts without a time.
+    assert counted == [5]
+    late = periods.event_sentiment(core, [("a tick later", start + day + tick, start + 2 * day)]).first()
+    assert (late["posts"], late["posts_before"]) == (1439, 1440)
+    assert periods.event_sentiment(core, []).count() == 0
+
+
 def test_planted_camps_are_recovered(spark):
     """Five made-up camps of 12 accounts that mention each other nine times in ten."""
     rng = random.Random(1)
