@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from postlens import jobs
 from postlens.operators import authors, mart, topn, words
 from postlens.schemas import STORED_POST
 
@@ -270,3 +271,28 @@ def test_core_mart_finds_repeats_of_a_busy_author(spark):
     assert core.columns == mart.MART_COLUMNS
     found = core.agg(F.count(F.lit(1)), F.count_distinct("twitter_text"), F.count_if(F.col("twitter_text").isNull())).first()
     assert tuple(found) == (n, n - 1, 1)
+
+
+def test_top_words_by_period_count_repeats_once_in_one_shuffle(spark, scratch):
+    later = CUT + dt.timedelta(hours=1)
+    rows = [
+        _post(CUT, "Vote  the vote", "amy", None, 10, 5),
+        _post(CUT, "Vote  the vote", "amy", False, 12, 6),
+        _post(CUT, "Vote  the vote", "amy", likes=2),
+        _post(later, "queue\tvote queue", "bo"),
+        _post(later, None, "bo"),
+        _post(None, "undated", "bo"),
+        _post(later, "unsigned", None),
+    ]
+    _posts(spark, rows).write.parquet(f"{scratch}/post_store.parquet")
+    spark.createDataFrame([("the",), ("the",), (None,)], "word string").write.parquet(f"{scratch}/stop_words.parquet")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = jobs.top_words_by_period(spark, scratch)
+        plan = top._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(map(tuple, top.collect())) == [("No", 1, "queue", 1), ("No", 2, "queue\tvote", 1), ("Yes", 1, "vote", 4)]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("twitter_text" in line for line in shuffles), plan
